@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,11 +17,15 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The cluster-shared folder named by ``spark.checkpoint.dir``.
 
     Jobs write staging tables, stream checkpoints and default outputs below it, because it is reachable by every
-    executor and survives the loss of any one of them. It must be configured on the session.
+    executor and survives the loss of any one of them. It must be configured on a cluster session; a local session
+    without one gets a private folder.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not root and spark.sparkContext.master.startswith("local"):
+        # A single-machine session has no shared storage to name; a private folder serves the same purpose.
+        root = tempfile.mkdtemp(prefix="funnelkit-")
+        spark.conf.set("spark.checkpoint.dir", root)
+        spark.sparkContext.setCheckpointDir(root)
     if not root:
         raise RuntimeError("spark.checkpoint.dir is not set; configure a shared folder for job outputs and state")
     return root.rstrip("/")
