@@ -282,11 +282,13 @@ def funnel_detail_rows(requests: DataFrame, impressions: DataFrame, actions: Dat
 
 # ---- Approximate unique users -------------------------------------------------------------------------------------
 
-def approx_reports(wide: DataFrame, reports: Mapping[str, Sequence[str]], rsd: float = 0.01) -> DataFrame:
+def approx_reports(wide: DataFrame, reports: Mapping[str, Sequence[str]], rsd: float = 0.0125) -> DataFrame:
     """Funnel reports whose unique users are HyperLogLog++ estimates, capped by their count.
 
     One aggregation per report group, with no per-user stage: sketch buffers are fixed-size, so the shuffle is
-    bounded by the number of groups rather than users. Sums and counts stay exact.
+    bounded by the number of groups rather than users. Sums and counts stay exact. The default ``rsd`` selects
+    8,192 registers (1.2% standard error), so a 5% error is over four standard errors away; small groups are
+    counted by linear counting and come out nearly exact.
     """
     rows = wide.select(*ALL_DIMS, "user", *[v.alias(k) for k, v in _measures().items()])
     aggs = []
