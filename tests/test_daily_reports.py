@@ -20,3 +20,56 @@ def test_single_report_matches_its_rows_of_all_reports(spark, sf):
 def test_reports_on_odd_rows(spark, odd):
     out = d.funnel_report_rows(spark, odd)
     assert_same_rows(rows_of_spark(out), rows_of_sql(duck(odd), reference_sql("daily_funnel_reports")))
+
+
+def test_approx_users_within_tolerance(spark, sf):
+    from funnelkit.schemas import USER_METRIC_OF
+    keys = REPORTS["campaign"]
+    exact = {tuple(r[k] for k in keys): r for r in d.report_campaign(spark, sf).collect()}
+    approx = d.approx_campaign_users(spark, sf).collect()
+    assert len(approx) == len(exact)
+    for r in approx:
+        e = exact[tuple(r[k] for k in keys)]
+        for count_col, users_col in USER_METRIC_OF.items():
+            assert e[count_col] == r[count_col]
+            est, true = r[users_col], e[users_col]
+            assert 0 <= est <= r[count_col]
+            assert abs(est - true) <= (1 if true < 20 else 0.05 * true)
+
+
+def test_report_files_carry_only_own_dimensions(spark, sf):
+    lines = d.write_report_files(spark, sf)
+    per_report = {r["report"]: r["line"] for r in lines.dropDuplicates(["report"]).collect()}
+    assert set(per_report) == set(REPORTS)
+    for name, line in per_report.items():
+        assert len(line.split(",")) == len(REPORTS[name]) + len(FUNNEL_METRICS)
+    assert lines.count() == d.funnel_report_rows(spark, sf).count()
+
+
+def test_report_laws(spark, sf):
+    from pyspark.sql import functions as F
+    rows = d.funnel_report_rows(spark, sf).cache()
+    for users, count in [("request_users", "requests"), ("match_users", "matches"), ("install_users", "installs")]:
+        assert rows.where(F.col(users) > F.col(count)).count() == 0
+    per_date = {r["report_date"]: r["requests"] for r in rows.where("report = 'independent'").collect()}
+    for name in REPORTS:
+        sums = rows.where(F.col("report") == name).groupBy("report_date").agg(F.sum("requests").alias("n")).collect()
+        assert {r["report_date"]: r["n"] for r in sums} == per_date
+
+
+def test_reports_ignore_duplicated_input(spark, sf, scratch):
+    import os
+    from funnelkit.operators import funnel
+    from funnelkit.plans.common import ad_logs
+    requests, impressions, actions = ad_logs(spark, sf)
+    base = rows_of_spark(funnel.funnel_reports(funnel.funnel_wide(requests, impressions, actions)))
+    doubled = funnel.funnel_reports(funnel.funnel_wide(requests.unionByName(requests).repartition(3),
+                                                       impressions.unionByName(impressions), actions.unionByName(actions)))
+    assert_same_rows(rows_of_spark(doubled), base)
+
+
+def test_report_plan_has_one_expand_and_no_python(spark, sf):
+    plan = d.funnel_report_rows(spark, sf)._jdf.queryExecution().executedPlan().toString()
+    assert sum(1 for line in plan.splitlines() if "- Expand [" in line or line.startswith("Expand [")) == 1
+    assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+    assert "CartesianProduct" not in plan
