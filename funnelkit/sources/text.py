@@ -19,9 +19,14 @@ def delimited_line(columns: Sequence[str | Column], sep: str = ",") -> Column:
     return F.concat_ws(sep, *parts)
 
 
-def read_lines(spark: SparkSession, paths: str | Sequence[str], with_path: bool = False) -> DataFrame:
-    """One row per text line of the files (``value``); ``with_path`` adds the file each line came from."""
-    df = spark.read.text(paths if isinstance(paths, str) else list(paths))
+def read_lines(spark: SparkSession, paths: str | Sequence[str], with_path: bool = False,
+               recursive: bool = False) -> DataFrame:
+    """One row per text line of the files (``value``); ``with_path`` adds the file each line came from.
+
+    ``recursive`` reads every file below the given folders, without treating subfolders as partitions.
+    """
+    reader = spark.read.option("recursiveFileLookup", "true") if recursive else spark.read
+    df = reader.text(paths if isinstance(paths, str) else list(paths))
     if with_path:
         df = df.select(F.col("_metadata.file_path").alias("path"), F.col("value"))
     return df
@@ -36,7 +41,7 @@ def read_small_files(spark: SparkSession, path: str, target_bytes: int = 102_400
     """
     spark.conf.set("spark.sql.files.maxPartitionBytes", str(target_bytes))
     spark.conf.set("spark.sql.files.openCostInBytes", str(open_cost_bytes))
-    return read_lines(spark, path, with_path=True).withColumnRenamed("value", "line")
+    return read_lines(spark, path, with_path=True, recursive=True).withColumnRenamed("value", "line")
 
 
 def split_fields(df: DataFrame, col: str, sep: str, layout: Sequence[str] | dict[int, str]) -> DataFrame:
