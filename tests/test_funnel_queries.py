@@ -23,3 +23,15 @@ def test_query_matches_reference_sql(spark, sf, name):
 def test_query_on_odd_rows(spark, odd, name):
     out = getattr(d, name)(spark, odd)
     assert_same_rows(rows_of_spark(out), rows_of_sql(duck(odd), reference_sql(name)))
+
+
+def test_enriched_impressions_match_reference_sql(spark, sf):
+    from funnelkit.plans import enrichment
+    out = enrichment.enrich_impression_logs(spark, sf)
+    assert_same_rows(rows_of_spark(out), rows_of_sql(duck(sf), reference_sql("enrich_impression_logs")))
+
+
+def test_enriched_actions_match_reference_sql(spark, sf):
+    from funnelkit.plans import enrichment
+    out = enrichment.enrich_action_logs(spark, sf)
+    assert_same_rows(rows_of_spark(out), rows_of_sql(duck(sf), reference_sql("enrich_action_logs")))
