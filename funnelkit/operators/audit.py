@@ -20,12 +20,14 @@ def duplicate_requests(requests: DataFrame) -> DataFrame:
             .where(F.col("copies") > 1))
 
 
-def repeat_downloaders(requests: DataFrame, actions: DataFrame, user: str | None = None) -> DataFrame:
+def repeat_downloaders(requests: DataFrame, actions: DataFrame, user: str | None = None,
+                       same_app: bool = False) -> DataFrame:
     """Users whose requests led to more than one download: count, distinct apps and the '|'-joined app ids.
 
     Downloads are cut to one per request (the earliest), joined to the deduplicated requests, and grouped by the
     request's user (null is one group). The app list is built from distinct (user, app) pairs, so its size is
-    bounded by the app catalogue, not by the user's traffic.
+    bounded by the app catalogue, not by the user's traffic. ``same_app`` keeps only users who downloaded some app
+    more than once (fewer distinct apps than downloads).
     """
     downloads = first_referrals(actions.where(F.col("action_type") == 3), needed=["app_id"])
     reqs = first_requests(requests, needed=["user_id"])
@@ -40,6 +42,8 @@ def repeat_downloaders(requests: DataFrame, actions: DataFrame, user: str | None
         F.coalesce(F.size("_apps"), F.lit(0)).cast("bigint").alias("distinct_apps"),
         F.coalesce(F.array_join(F.transform("_apps", lambda x: x.cast("string")), "|"), F.lit("")).alias("apps"),
     )
+    if same_app:
+        out = out.where(F.col("distinct_apps") < F.col("downloads"))
     return out
 
 

@@ -9,10 +9,11 @@ from funnelkit.operators.logs import slice_logs
 from funnelkit.plans.common import ad_logs
 
 
-def repeat_downloaders(spark: SparkSession, tables_dir: str, user: str | None = None) -> DataFrame:
+def repeat_downloaders(spark: SparkSession, tables_dir: str, user: str | None = None,
+                       same_app: bool = False) -> DataFrame:
     """Users with more than one download, their distinct apps and the app list."""
     requests, _, actions = ad_logs(spark, tables_dir)
-    return audit.repeat_downloaders(requests, actions, user)
+    return audit.repeat_downloaders(requests, actions, user, same_app)
 
 
 def duplicate_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
