@@ -282,21 +282,21 @@ def funnel_detail_rows(requests: DataFrame, impressions: DataFrame, actions: Dat
 
 # ---- Approximate unique users -------------------------------------------------------------------------------------
 
-def approx_reports(wide: DataFrame, reports: Mapping[str, Sequence[str]], rsd: float = 0.0125) -> DataFrame:
-    """Funnel reports whose unique users are HyperLogLog++ estimates, capped by their count.
+def approx_reports(wide: DataFrame, reports: Mapping[str, Sequence[str]], lg_k: int = 14) -> DataFrame:
+    """Funnel reports whose unique users are HyperLogLog estimates, capped by their count.
 
-    One aggregation per report group, with no per-user stage: sketch buffers are fixed-size, so the shuffle is
-    bounded by the number of groups rather than users. Sums and counts stay exact. The default ``rsd`` selects
-    8,192 registers (1.2% standard error), so a 5% error is over four standard errors away; small groups are
-    counted by linear counting and come out nearly exact.
+    One aggregation per report group, with no per-user stage: a sketch holds at most 2^``lg_k`` registers, so the
+    shuffle is bounded by the number of groups rather than users. Sums and counts stay exact. The sketches keep
+    small groups as compact coupon lists (nearly exact, and cheap when most groups are small) and switch to dense
+    registers only for large ones; 2^14 registers give about 0.8% standard error, so 5% is over six away.
     """
     rows = wide.select(*ALL_DIMS, "user", *[v.alias(k) for k, v in _measures().items()])
     aggs = []
     for m in ADDITIVE_MEASURES:
         aggs.append(F.sum(m).cast("bigint").alias(m))
         if m in USER_METRIC_OF:
-            est = F.approx_count_distinct(F.when(F.col(m) > 0, F.col("user")), rsd)
-            aggs.append(est.cast("double").alias("_est_" + m))
+            sketch = F.hll_sketch_agg(F.when(F.col(m) > 0, F.col("user")), lg_k)
+            aggs.append(F.hll_sketch_estimate(sketch).cast("double").alias("_est_" + m))
     out = _expand_reports(rows, reports, [], aggs)
     fixed = {USER_METRIC_OF[m]: F.least(F.col("_est_" + m), F.col(m).cast("double")) for m in USER_METRIC_OF}
     return out.withColumns(fixed).select("report", *ALL_DIMS, *FUNNEL_METRICS)

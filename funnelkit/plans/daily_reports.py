@@ -78,11 +78,11 @@ def funnel_report_extended(spark: SparkSession, tables_dir: str, tz: str = DEFAU
     return funnel.funnel_report_extended(requests, impressions, actions, tz)
 
 
-def approx_campaign_users(spark: SparkSession, tables_dir: str, tz: str = DEFAULT_TZ, rsd: float = 0.0125) -> DataFrame:
-    """Campaign report with HyperLogLog++ user estimates and exact counts and amounts."""
+def approx_campaign_users(spark: SparkSession, tables_dir: str, tz: str = DEFAULT_TZ, lg_k: int = 14) -> DataFrame:
+    """Campaign report with HyperLogLog user estimates and exact counts and amounts."""
     requests, impressions, actions = ad_logs(spark, tables_dir)
     wide = funnel.funnel_wide(requests, impressions, actions, tz)
-    out = funnel.approx_reports(wide, {"campaign": REPORTS["campaign"]}, rsd)
+    out = funnel.approx_reports(wide, {"campaign": REPORTS["campaign"]}, lg_k)
     return out.select(*REPORTS["campaign"], *FUNNEL_METRICS)
 
 
