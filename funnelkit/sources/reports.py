@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,9 +21,14 @@ def write_reports(df: DataFrame, path: str, reports: Mapping[str, Sequence[str]]
     staged_path = f"{path.rstrip('/')}/_all"
     df.write.mode("overwrite").partitionBy("report").parquet(staged_path)
     staged = df.sparkSession.read.parquet(staged_path)
-    for name, dims in reports.items():
-        (staged.where(F.col("report") == name).select(*dims, *metrics)
+
+    def write_one(name: str) -> None:
+        (staged.where(F.col("report") == name).select(*reports[name], *metrics)
          .write.mode("overwrite").parquet(f"{path.rstrip('/')}/{name}"))
+
+    # The per-report writes are independent small jobs; submitting them together lets the scheduler overlap them.
+    with ThreadPoolExecutor(max_workers=min(len(reports), 9)) as pool:
+        list(pool.map(write_one, reports))
     return staged.select(*df.columns)
 
 
