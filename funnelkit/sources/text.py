@@ -64,16 +64,27 @@ def write_delimited(df: DataFrame, path: str, sep: str = ",", columns: Sequence[
     df.select(delimited_line(columns or df.columns, sep).alias("value")).write.mode("overwrite").text(path)
 
 
-def write_by_key(df: DataFrame, key: str, value: str, path: str) -> None:
-    """Route each row to a folder named after its key (``<path>/<key>=<value>``); lines are key, tab, value.
+def spread_by_key(df: DataFrame, key: str, spread_over: int, salt_of: str) -> DataFrame:
+    """Cluster rows by ``key`` while spreading each key over up to ``spread_over`` tasks.
 
-    Rows are hash-partitioned by key first, so each key is written by one task instead of colliding across tasks.
-    Empty or null keys are rejected because the file layout cannot name them.
+    The salt is a hash of ``salt_of``, so a key holding a large share of the rows is written by several tasks
+    instead of one, and each task still writes to few folders.
+    """
+    salt = F.pmod(F.xxhash64(F.col(salt_of)), F.lit(spread_over))
+    return df.repartition(F.col(key), salt)
+
+
+def write_by_key(df: DataFrame, key: str, value: str, path: str, files_per_key: int = 16) -> None:
+    """Route each row to a folder named after its key (``<path>/_key=<value>``); lines are key, tab, value.
+
+    Each task writes its own files, so keys never collide on a file name; rows are clustered by key and spread
+    over at most ``files_per_key`` tasks per key. Empty or null keys are rejected because the file layout cannot
+    name them.
     """
     rows = df.where(F.col(key).isNotNull() & (F.length(F.col(key).cast("string")) > 0))
     lines = rows.select(F.col(key).cast("string").alias("_key"),
                         F.concat_ws("\t", F.col(key).cast("string"), F.col(value).cast("string")).alias("value"))
-    lines.repartition("_key").write.mode("overwrite").partitionBy("_key").text(path)
+    spread_by_key(lines, "_key", files_per_key, "value").write.mode("overwrite").partitionBy("_key").text(path)
 
 
 def compact_files(df: DataFrame, path: str, n: int, col: str = "line") -> None:

@@ -95,3 +95,21 @@ def test_keyword_extract_is_one_day_limited(spark, sf):
     assert 0 < len(rows) <= 100
     assert all(str(r["report_date"]) == "2026-03-04" for r in rows)
     assert len({r["id"] for r in rows}) == len(rows)
+
+
+def test_write_by_key_files_rows_per_key_and_rejects_empty_keys(spark, scratch):
+    from funnelkit.sources.text import write_by_key
+    rows = spark.createDataFrame([("a", "1"), ("a", "2"), ("b", "3"), ("", "4"), (None, "5")], "k string, v string")
+    target = os.path.join(scratch, "by-key")
+    write_by_key(rows, "k", "v", target)
+    back = {(r["_key"], r["value"]) for r in spark.read.text(target).collect()}
+    assert back == {("a", "a\t1"), ("a", "a\t2"), ("b", "b\t3")}
+    assert sorted(os.path.basename(p) for p in glob.glob(os.path.join(target, "_key=*"))) == ["_key=a", "_key=b"]
+
+
+def test_delimited_split_keeps_or_drops_trailing_fields(spark):
+    from funnelkit.functions import split_drop_trailing, split_keep
+    df = spark.createDataFrame([("a\tb\t\t",), ("",), ("\t\t",), ("\ta",)], "s string")
+    got = df.select(split_keep("s", "\t").alias("k"), split_drop_trailing("s", "\t").alias("d")).collect()
+    assert [r["k"] for r in got] == [["a", "b", "", ""], [""], ["", "", ""], ["", "a"]]
+    assert [r["d"] for r in got] == [["a", "b"], [""], [], ["", "a"]]
