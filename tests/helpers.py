@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import math
 import os
 from collections import Counter
@@ -48,3 +49,30 @@ def assert_same_rows(actual: Counter, expected: Counter, limit: int = 5):
     raise AssertionError(
         f"rows differ: {sum(actual.values())} actual vs {sum(expected.values())} expected\n"
         f"missing: {missing}\nextra: {extra}")
+
+
+def python_json_split(lines):
+    """The (path, line) pairs that a strict JSON parser accepts as ad-log objects with well-typed known fields."""
+    ints = {"matchOrder", "logType", "matchType", "isMatched", "isImpression", "isClick", "actionType", "isHome",
+            "isDownload", "isInstall", "cheatType"}
+    from funnelkit.schemas import LOG_FIELDS
+    strings = {j for _, t, j in LOG_FIELDS if t.typeName() == "string"}
+    ok = []
+    for path, line in lines:
+        try:
+            d = json.loads(line)
+        except ValueError:
+            continue
+        if not isinstance(d, dict):
+            continue
+        good = True
+        for k, v in d.items():
+            if v is None or k not in {j for _, _, j in LOG_FIELDS}:
+                continue
+            if k in strings:
+                good &= isinstance(v, str)
+            else:
+                good &= type(v) is int and (k not in ints or -2**31 <= v < 2**31)
+        if good:
+            ok.append((path, line))
+    return ok

@@ -7,7 +7,7 @@ import pytest
 from funnelkit.oracle import reference_sql
 from funnelkit.plans import io_jobs, text_jobs
 
-from helpers import assert_same_rows, duck, rows_of_spark, rows_of_sql
+from helpers import assert_same_rows, duck, python_json_split, rows_of_spark, rows_of_sql
 
 TEXT = ["word_count", "token_total", "fan_out_vector_sums"]
 IO = ["write_delimited_requests", "compact_files", "avro_round_trip"]
@@ -34,35 +34,9 @@ def test_word_count_splits_like_java(spark):
     assert token_total(lines).first()["total"] == 4 + 1 + 4 + 2 + 2
 
 
-def _python_json_split(lines):
-    ints = {"matchOrder", "logType", "matchType", "isMatched", "isImpression", "isClick", "actionType", "isHome",
-            "isDownload", "isInstall", "cheatType"}
-    from funnelkit.schemas import LOG_FIELDS
-    strings = {j for _, t, j in LOG_FIELDS if t.typeName() == "string"}
-    ok = []
-    for path, line in lines:
-        try:
-            d = json.loads(line)
-        except ValueError:
-            continue
-        if not isinstance(d, dict):
-            continue
-        good = True
-        for k, v in d.items():
-            if v is None or k not in {j for _, _, j in LOG_FIELDS}:
-                continue
-            if k in strings:
-                good &= isinstance(v, str)
-            else:
-                good &= type(v) is int and (k not in ints or -2**31 <= v < 2**31)
-        if good:
-            ok.append((path, line))
-    return ok
-
-
 def test_json_conversion_matches_python_parser(spark, sf):
     raw = [(r["path"], r["line"]) for r in spark.read.parquet(f"{sf}/raw_log_lines.parquet").collect()]
-    expected = _python_json_split(raw)
+    expected = python_json_split(raw)
     converted = io_jobs.json_to_parquet(spark, sf)
     assert converted.count() == len(expected)
     rejected = io_jobs.json_rejected_lines(spark, sf)
