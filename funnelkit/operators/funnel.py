@@ -15,12 +15,17 @@ from pyspark.sql import functions as F
 
 from funnelkit.operators.logs import collapse_actions, dedupe_actions, first_referrals, first_requests, request_facts
 from funnelkit.schemas import (
+    ACTION_CLICK,
+    ACTION_DOWNLOAD,
+    ACTION_HOME,
+    ACTION_INSTALL,
     ADDITIVE_MEASURES,
     ALL_DIMS,
     DEFAULT_TZ,
     DIM_TYPES,
     EXTENDED_METRICS,
     FUNNEL_METRICS,
+    LOG_COLUMNS,
     REPORTS,
     USER_METRIC_OF,
 )
@@ -160,73 +165,111 @@ def single_report(wide: DataFrame, name: str) -> DataFrame:
 
 # ---- The 18-metric form -------------------------------------------------------------------------------------------
 
-# Kinds of distinct values counted per report group: the value that identifies each, and the flag that admits it.
-_DISTINCT_KINDS = {
-    "request_users": ("user", None),
-    "match_users": ("user", "matched"),
-    "request_batches": ("batch_id", None),
-    "impression_users": ("impression_user", "impression"),
-    "click_users": ("click_user", "click"),
-    "home_users": ("home_user", "home"),
-    "download_users": ("download_user", "download"),
-    "install_users": ("install_user", "install"),
-}
+# The stages whose users the 18-metric report counts from the stage's own rows: (flag column, user column, metric).
+_STAGE_USERS = [
+    ("impression", "impression_user", "impression_users"),
+    ("click", "click_user", "click_users"),
+    ("home", "home_user", "home_users"),
+    ("download", "download_user", "download_users"),
+    ("install", "install_user", "install_users"),
+]
+
+
+def _earliest_user(code: int) -> Column:
+    """The user of the earliest action of one type in a group, by the log-row order (``log_ts`` nulls last, then
+    the other columns in schema order, nulls first), as a partially combinable ``min`` over a struct."""
+    order = [c for c in LOG_COLUMNS[: LOG_COLUMNS.index("user_id") + 1]
+             if c not in ("refer_log_id", "action_type", "log_ts")]
+    key = F.struct(F.col("log_ts").isNull().alias("_late"), F.col("log_ts"), *[F.col(c) for c in order])
+    return F.min(F.when(F.col("action_type") == code, key))["user_id"]
 
 
-def stage_users(impressions: DataFrame, actions: DataFrame) -> DataFrame:
-    """Per request id, the user written on its kept impression and on its kept action of each stage.
+def action_summary(actions: DataFrame) -> DataFrame:
+    """One row per referred request: stage flags, the latest download's price, and each stage's user.
 
-    Impressions are cut to one per ``refer_log_id`` and actions to one per (``refer_log_id``, ``action_type``),
-    each the earliest by ``log_ts``; a null user is read as ``'null'``.
+    The stage user is the user on the earliest action of that type (one action per request and type), read as
+    ``'null'`` when missing. Flags, price and users come from one aggregation over the actions.
     """
-    impr = first_referrals(impressions, needed=["user_id"]).select(
+    latest_download = F.max(F.when(F.col("action_type") == ACTION_DOWNLOAD, F.struct(
+        F.col("log_ts").isNotNull().alias("has_ts"), F.col("log_ts").alias("ts"),
+        F.coalesce(F.col("pay_price"), F.lit(0)).alias("price"))))
+    stages = ((ACTION_CLICK, "click"), (ACTION_HOME, "home"), (ACTION_DOWNLOAD, "download"), (ACTION_INSTALL, "install"))
+    aggs = [F.max(F.when(F.col("action_type") == code, 1).otherwise(0)).alias(name) for code, name in stages]
+    aggs += [_earliest_user(code).alias(f"_{name}_user") for code, name in stages]
+    summary = (actions.where(F.col("refer_log_id").isNotNull()).groupBy("refer_log_id")
+               .agg(*aggs, latest_download.alias("_latest")))
+    return summary.select(
         F.col("refer_log_id").alias("log_id"),
-        F.coalesce(F.col("user_id"), F.lit("null")).alias("impression_user"),
-    )
-    kept = dedupe_actions(actions.where(F.col("refer_log_id").isNotNull() & F.col("action_type").isin(1, 2, 3, 4)),
-                          needed=["user_id"])
-    user = F.coalesce(F.col("user_id"), F.lit("null"))
-    acts = kept.groupBy(F.col("refer_log_id").alias("log_id")).agg(
-        *[F.max(F.when(F.col("action_type") == code, user)).alias(name)
-          for code, name in ((1, "click_user"), (2, "home_user"), (3, "download_user"), (4, "install_user"))]
+        *[F.col(name) for _, name in stages],
+        *[F.when(F.col(name) == 1, F.coalesce(F.col(f"_{name}_user"), F.lit("null"))).alias(f"{name}_user")
+          for _, name in stages],
+        F.coalesce(F.col("_latest.price"), F.lit(0)).cast("bigint").alias("pay_amount"),
+        F.lit(1).alias("has_action"),
     )
-    return impr.join(acts, "log_id", "full")
 
 
-def extended_reports(wide: DataFrame, users: DataFrame, reports: Mapping[str, Sequence[str]] = REPORTS) -> DataFrame:
+def extended_wide(requests: DataFrame, impressions: DataFrame, actions: DataFrame, tz: str = DEFAULT_TZ) -> DataFrame:
+    """The wide table of the 18-metric report: ``funnel_wide`` plus ``batch_id`` and the user written on each
+    stage's own row (the first impression; the first action of each type)."""
+    facts = request_facts(requests, tz, extra=["batch_id"])
+    impr = first_referrals(impressions, needed=["user_id"]).select(
+        F.col("refer_log_id").alias("log_id"),
+        F.coalesce(F.col("user_id"), F.lit("null")).alias("impression_user"), F.lit(1).alias("impression"))
+    wide = facts.join(impr, "log_id", "left").join(action_summary(actions), "log_id", "left")
+    zeros = {c: F.coalesce(F.col(c), F.lit(0)) for c in ("impression", "click", "home", "download", "install",
+                                                          "has_action")}
+    zeros["pay_amount"] = F.coalesce(F.col("pay_amount"), F.lit(0)).cast("bigint")
+    return wide.withColumns(zeros)
+
+
+def extended_reports(wide: DataFrame, reports: Mapping[str, Sequence[str]] = REPORTS) -> DataFrame:
     """The 18-metric report: request batches and per-stage users taken from each stage's own rows.
 
-    ``wide`` is ``funnel_wide`` with ``batch_id``; ``users`` is ``stage_users``. Every distinct-counted value is
-    unpivoted to a (kind, value) row, aggregated once per report group and value, then counted per group. Additive
-    measures ride on the request-user rows, so one two-stage aggregation yields all 18 metrics.
+    ``wide`` is ``extended_wide``. Each request becomes one row for its user, carrying the additive measures and a
+    flag per stage whose own user is that same user; a stage whose user differs adds a row for that user, and a
+    batch id adds a row of its own (values are prefixed so users and batches never collide). The rows are
+    aggregated per report group and value (sums and flag maxima, combined map-side), then each group counts the
+    values behind each flag: all 18 metrics from one two-stage aggregation.
     """
-    w = wide.join(users, "log_id", "left")
     measures = _measures()
     zero = F.lit(0).cast("bigint")
-    entries = []
-    for kind, (value_col, flag) in _DISTINCT_KINDS.items():
-        carried = [(measures[m] if kind == "request_users" else zero).alias(m) for m in ADDITIVE_MEASURES]
-        entry = F.struct(F.lit(kind).alias("_kind"), F.col(value_col).cast("string").alias("_value"), *carried)
-        admit = F.col(value_col).isNotNull()
-        if flag is not None:
-            admit = admit & (F.col(flag) == 1)
-        entries.append(F.when(admit, entry))
-    rows = w.select(*ALL_DIMS, F.explode(F.filter(F.array(*entries), lambda e: e.isNotNull())).alias("_e")).select(
-        *ALL_DIMS, "_e.*")
-    aggs = [F.sum(m).cast("bigint").alias(m) for m in ADDITIVE_MEASURES]
-    per_value = _expand_reports(rows, reports, ["_kind", "_value"], aggs)
+    flags = ["_r", "_m", "_b", *[f"_{flag}" for flag, _, _ in _STAGE_USERS]]
+
+    def entry(value: Column, set_flags: dict[str, Column], with_measures: bool) -> Column:
+        return F.struct(
+            value.alias("_value"),
+            *[(measures[m] if with_measures else zero).alias(m) for m in ADDITIVE_MEASURES],
+            *[set_flags.get(f, F.lit(0)).cast("int").alias(f) for f in flags],
+        )
+
+    user = F.col("user")
+    own = {"_r": F.lit(1), "_m": F.col("matched")}
+    for flag, stage_user, _ in _STAGE_USERS:
+        own[f"_{flag}"] = ((F.col(flag) == 1) & (F.col(stage_user) == user)).cast("int")
+    entries = [entry(F.concat(F.lit("u"), user), own, True)]
+    for flag, stage_user, _ in _STAGE_USERS:
+        other = (F.col(flag) == 1) & (F.col(stage_user) != user)
+        entries.append(F.when(other, entry(F.concat(F.lit("u"), F.col(stage_user)), {f"_{flag}": F.lit(1)}, False)))
+    entries.append(F.when(F.col("batch_id").isNotNull(),
+                          entry(F.concat(F.lit("b"), F.col("batch_id")), {"_b": F.lit(1)}, False)))
+    exploded = wide.select(*ALL_DIMS, F.explode(F.filter(F.array(*entries), lambda e: e.isNotNull())).alias("_e"))
+    rows = exploded.select(*ALL_DIMS, "_e.*")
+    aggs = [F.sum(m).cast("bigint").alias(m) for m in ADDITIVE_MEASURES] + [F.max(f).alias(f) for f in flags]
+    per_value = _expand_reports(rows, reports, ["_value"], aggs)
+    counted = {"request_users": "_r", "match_users": "_m", "request_batches": "_b",
+               **{metric: f"_{flag}" for flag, _, metric in _STAGE_USERS}}
     final = [F.sum(m).cast("bigint").alias(m) for m in ADDITIVE_MEASURES]
-    final += [F.count_if(F.col("_kind") == kind).alias(kind) for kind in _DISTINCT_KINDS]
+    final += [F.count_if(F.col(f) == 1).alias(metric) for metric, f in counted.items()]
     return per_value.groupBy("report", *ALL_DIMS).agg(*final).select("report", *ALL_DIMS, *EXTENDED_METRICS)
 
 
 def funnel_report_extended(requests: DataFrame, impressions: DataFrame, actions: DataFrame, tz: str = DEFAULT_TZ,
                            reports: Mapping[str, Sequence[str]] = REPORTS, engaged_only: bool = False) -> DataFrame:
     """The 18-metric report over the three logs; ``engaged_only`` keeps requests with an impression and an action."""
-    wide = funnel_wide(requests, impressions, actions, tz, extra=["batch_id"])
+    wide = extended_wide(requests, impressions, actions, tz)
     if engaged_only:
         wide = wide.where((F.col("impression") == 1) & (F.col("has_action") == 1))
-    return extended_reports(wide, stage_users(impressions, actions), reports)
+    return extended_reports(wide, reports)
 
 
 # ---- Request-by-action grain --------------------------------------------------------------------------------------
