@@ -6,6 +6,8 @@ sends a large share of the traffic is reduced map-side instead of landing whole
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -115,24 +117,33 @@ def combined_activity(requests: DataFrame, actions: DataFrame, threshold: int =
             .where(F.col("total") >= threshold))
 
 
-def device_app_sets(requests: DataFrame) -> DataFrame:
-    """Per user: deduplicated requests, bid sum, and the sorted union of the packages listed on their requests.
+def merge_value_sets(df: DataFrame, keys: list[str], col: str, sums: dict[str, str], out: str = "values",
+                     sep: str = ",") -> DataFrame:
+    """Per key: sums of numeric columns, plus the sorted union of the ``sep``-separated items of ``col``.
 
-    Package lists are exploded and deduplicated per (user, package) before they are gathered, so a user's set is
-    bounded by the distinct packages, not by the number of requests.
+    ``sums`` maps output names to input columns (nulls count as 0). Items are exploded and deduplicated per
+    (key, item) before they are gathered, so a key's set is bounded by its distinct items, not its row count;
+    empty items are dropped, nothing is trimmed or case-folded, and order is by code point. Keys whose rows list
+    nothing get an empty set.
     """
+    totals = df.groupBy(*keys).agg(
+        F.count("*").alias("_rows"),
+        *[F.sum(F.coalesce(F.col(c), F.lit(0))).cast("bigint").alias(name) for name, c in sums.items()])
+    items = (df.select(*keys, F.explode(F.split(F.col(col), re.escape(sep), -1)).alias("_item"))
+             .where(F.length("_item") > 0).distinct())
+    sets = items.groupBy(*keys).agg(F.array_sort(F.collect_list("_item")).alias(out))
+    cond = [totals[k].eqNullSafe(sets[k]) for k in keys]
+    joined = totals.join(sets, cond, "left")
+    return joined.select(*[totals[k] for k in keys], "_rows", *sums,
+                         F.coalesce(sets[out], F.array().cast("array<string>")).alias(out))
+
+
+def device_app_sets(requests: DataFrame) -> DataFrame:
+    """Per user: deduplicated requests, bid sum, and the sorted union of the packages listed on their requests."""
     reqs = first_requests(requests, needed=["user_id", "strategy_price", "device_apps"])
-    totals = reqs.groupBy("user_id").agg(
-        F.count("*").alias("requests"),
-        F.sum(F.coalesce(F.col("strategy_price"), F.lit(0))).cast("bigint").alias("bid_amount"),
-    )
-    items = (reqs.select("user_id", F.explode(F.split(F.col("device_apps"), ",", -1)).alias("app"))
-             .where(F.length("app") > 0).distinct())
-    sets = items.groupBy("user_id").agg(F.array_sort(F.collect_list("app")).alias("apps"))
-    out = totals.join(sets, totals["user_id"].eqNullSafe(sets["user_id"]), "left").select(
-        totals["user_id"], "requests", "bid_amount",
-        F.coalesce(F.col("apps"), F.array().cast("array<string>")).alias("apps"))
-    return out.withColumn("n_apps", F.size("apps"))
+    merged = merge_value_sets(reqs, ["user_id"], "device_apps", {"bid_amount": "strategy_price"}, out="apps")
+    return merged.select("user_id", F.col("_rows").alias("requests"), "bid_amount", "apps",
+                         F.size("apps").alias("n_apps"))
 
 
 def most_frequent_user(requests: DataFrame) -> str | None:

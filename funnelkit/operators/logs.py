@@ -30,6 +30,33 @@ def request_rule() -> Column:
     )
 
 
+def rejection_reason(referral: bool = False) -> Column:
+    """The first validator rule a log row fails, or null when it passes: ``log_type``, ``log_id``, ``ad_pos_id``,
+    ``app_id``, then (for impressions and actions, with ``referral``) ``refer_log_id``."""
+    reason = (F.when(~F.coalesce(F.col("log_type").isin(1, 2, 3), F.lit(False)), F.lit("log_type"))
+              .when(~F.coalesce(nonblank("log_id"), F.lit(False)), F.lit("log_id"))
+              .when(~F.coalesce(F.col("ad_pos_id") >= 0, F.lit(False)), F.lit("ad_pos_id"))
+              .when(~F.coalesce(F.col("app_id") >= 0, F.lit(False)), F.lit("app_id")))
+    if referral:
+        reason = reason.when(~F.coalesce(nonblank("refer_log_id"), F.lit(False)), F.lit("refer_log_id"))
+    return reason
+
+
+def rejected_log_rows(requests: DataFrame, impressions: DataFrame, actions: DataFrame) -> DataFrame:
+    """Log rows that the validators drop, each with its log kind and the first rule it fails.
+
+    Requests are judged by the log validator, impressions and actions also need a referral (the strict rule of the
+    JSON feed). Together with the passing rows they make up the input exactly.
+    """
+    parts = [(requests, "request", False), (impressions, "impression", True), (actions, "action", True)]
+    out = None
+    for df, kind, referral in parts:
+        rows = df.select(F.lit(kind).alias("kind"), rejection_reason(referral).alias("reason"), *LOG_COLUMNS)
+        rows = rows.where(F.col("reason").isNotNull())
+        out = rows if out is None else out.unionByName(rows)
+    return out
+
+
 def valid_requests(df: DataFrame) -> DataFrame:
     """Rows that pass the log validator, repeats kept. The user is not checked."""
     return df.where(F.coalesce(request_rule(), F.lit(False)))

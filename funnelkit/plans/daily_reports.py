@@ -170,6 +170,14 @@ def valid_referrals(spark: SparkSession, tables_dir: str, strict: bool = False)
             .unionByName(logs.valid_referrals(actions, strict).select(F.lit("action").alias("kind"), "*")))
 
 
+def rejected_log_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log rows failing validation, with their kind and the first failed rule, written to a quarantine folder."""
+    rows = logs.rejected_log_rows(*ad_logs(spark, tables_dir))
+    out = fresh_dir(spark, "log-quarantine")
+    rows.write.mode("overwrite").parquet(out)
+    return spark.read.parquet(out)
+
+
 def backfill_request_times(spark: SparkSession, tables_dir: str, tz: str = DEFAULT_TZ) -> DataFrame:
     requests, _, _ = ad_logs(spark, tables_dir)
     return logs.backfill_log_time(requests, tz)

@@ -59,6 +59,17 @@ def split_fields(df: DataFrame, col: str, sep: str, layout: Sequence[str] | dict
     )
 
 
+def read_delimited(spark: SparkSession, paths: str | Sequence[str], sep: str,
+                   layout: Sequence[str] | dict[int, str], with_path: bool = False) -> DataFrame:
+    """Read delimited text files into named columns by position, without quote handling.
+
+    Trailing empty fields are kept and a missing field is null, so short and long rows stay visible (``n_fields``)
+    for validation instead of being padded or rejected by a CSV parser.
+    """
+    lines = read_lines(spark, paths, with_path=with_path)
+    return split_fields(lines, "value", sep, layout)
+
+
 def write_delimited(df: DataFrame, path: str, sep: str = ",", columns: Sequence[str] | None = None) -> None:
     """Write rows as unquoted ``sep``-joined text lines, nulls printed as ``null``."""
     df.select(delimited_line(columns or df.columns, sep).alias("value")).write.mode("overwrite").text(path)
