@@ -8,6 +8,24 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 
+# Session settings the jobs are designed for: adaptive execution re-plans joins and partition counts from runtime
+# sizes, splits skewed join partitions, and only broadcasts a side measured under the threshold.
+RECOMMENDED_CONF = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(128 * 1024 * 1024),
+    "spark.sql.autoBroadcastJoinThreshold": str(32 * 1024 * 1024),
+    "spark.sql.files.maxPartitionBytes": str(128 * 1024 * 1024),
+}
+
+
+def apply_recommended_conf(spark: SparkSession) -> None:
+    """Set the recommended settings on a session (runtime SQL settings only)."""
+    for key, value in RECOMMENDED_CONF.items():
+        spark.conf.set(key, value)
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read the Parquet table ``name`` stored as ``<tables_dir>/<name>.parquet``."""
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
