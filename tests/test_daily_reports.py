@@ -73,3 +73,8 @@ def test_report_plan_has_one_expand_and_no_python(spark, sf):
     assert sum(1 for line in plan.splitlines() if "- Expand [" in line or line.startswith("Expand [")) == 1
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     assert "CartesianProduct" not in plan
+
+
+def test_report_files_match_reference_sql(spark, sf):
+    assert_same_rows(rows_of_spark(d.write_report_files(spark, sf)),
+                     rows_of_sql(duck(sf), reference_sql("write_report_files")))

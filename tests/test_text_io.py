@@ -40,12 +40,15 @@ def test_json_conversion_matches_python_parser(spark, sf):
     converted = io_jobs.json_to_parquet(spark, sf)
     assert converted.count() == len(expected)
     rejected = io_jobs.json_rejected_lines(spark, sf)
-    assert rejected.count() + len(expected) == len(raw)
-    kinds = {r["kind"]: r["count"] for r in converted.groupBy("kind").count().collect()}
-    exp_kinds = {}
-    for p, _ in expected:
-        exp_kinds[p.split("/")[0]] = exp_kinds.get(p.split("/")[0], 0) + 1
-    assert kinds == exp_kinds
+    from collections import Counter
+    assert Counter((r["path"], r["line"]) for r in rejected.collect()) == Counter(raw) - Counter(expected)
+    from collections import Counter
+    from funnelkit.schemas import LOG_FIELDS
+    want = Counter()
+    for path, line in expected:
+        d = json.loads(line)
+        want[(path.split("/")[0], *[d.get(j) for _, _, j in LOG_FIELDS])] += 1
+    assert Counter(tuple(r) for r in converted.collect()) == want
 
 
 def test_compact_writes_exactly_n_files(spark, sf, scratch):
