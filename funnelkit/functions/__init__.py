@@ -12,3 +12,8 @@ from funnelkit.functions.columns import (
     split_keep,
     strip_phone_prefix,
 )
+
+__all__ = [
+    "classify_record", "local_date", "local_datetime", "local_hour", "local_time", "nonblank", "sha256_hex",
+    "split_drop_trailing", "split_keep", "strip_phone_prefix",
+]

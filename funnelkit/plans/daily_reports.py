@@ -7,15 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from funnelkit.operators import funnel, logs
+from funnelkit.operators.dedup import earliest_log_rows
 from funnelkit.plans.common import ad_logs
-from funnelkit.schemas import (
-    ADDITIVE_MEASURES,
-    ALL_DIMS,
-    DEFAULT_TZ,
-    EXTENDED_METRICS,
-    FUNNEL_METRICS,
-    REPORTS,
-)
+from funnelkit.schemas import ADDITIVE_MEASURES, DEFAULT_TZ, FUNNEL_METRICS, REPORTS
 from funnelkit.session import fresh_dir
 from funnelkit.sources.reports import report_lines, write_report_lines, write_reports
 from funnelkit.sources.text import write_by_key
@@ -114,57 +108,67 @@ def write_report_files(spark: SparkSession, tables_dir: str, tz: str = DEFAULT_T
 
 
 def request_facts(spark: SparkSession, tables_dir: str, tz: str = DEFAULT_TZ) -> DataFrame:
+    """Each deduplicated request as report dimensions, user, matched flag and prices."""
     requests, _, _ = ad_logs(spark, tables_dir)
     return logs.request_facts(requests, tz)
 
 
 def funnel_wide(spark: SparkSession, tables_dir: str, tz: str = DEFAULT_TZ) -> DataFrame:
+    """One row per distinct request with its impression and collapsed action flags."""
     requests, impressions, actions = ad_logs(spark, tables_dir)
     return funnel.funnel_wide(requests, impressions, actions, tz).select(*funnel.WIDE_COLUMNS)
 
 
 def attach_impressions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each distinct request with a flag for any impression referring to it."""
     requests, impressions, _ = ad_logs(spark, tables_dir)
     return funnel.attach_impressions(requests, impressions)
 
 
 def collapse_actions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per referred request: stage flags and the latest download's price."""
     _, _, actions = ad_logs(spark, tables_dir)
     return logs.collapse_actions(actions)
 
 
 def decode_actions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every action row decoded into stage flags and the pay price that counts."""
     _, _, actions = ad_logs(spark, tables_dir)
     return logs.decode_actions(actions)
 
 
 def dedupe_actions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One whole action row per referred request and action type."""
     _, _, actions = ad_logs(spark, tables_dir)
     return logs.dedupe_actions(actions)
 
 
 def first_request_per_id(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from funnelkit.operators.dedup import earliest_log_rows
+    """One whole request row per log id, the earliest, deterministically."""
     requests, _, _ = ad_logs(spark, tables_dir)
     return earliest_log_rows(requests, ["log_id"])
 
 
 def funnel_by_action(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A row per request and distinct action type, each log keeping its own user."""
     requests, impressions, actions = ad_logs(spark, tables_dir)
     return funnel.funnel_by_action(requests, impressions, actions)
 
 
 def funnel_engaged(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Requests with an impression and an action, one row per action type."""
     requests, impressions, actions = ad_logs(spark, tables_dir)
     return funnel.funnel_engaged(requests, impressions, actions)
 
 
 def valid_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Request rows that pass the log validator."""
     requests, _, _ = ad_logs(spark, tables_dir)
     return logs.valid_requests(requests)
 
 
 def valid_referrals(spark: SparkSession, tables_dir: str, strict: bool = False) -> DataFrame:
+    """Impression and action rows that name their request (``strict`` adds the log validator)."""
     _, impressions, actions = ad_logs(spark, tables_dir)
     return (logs.valid_referrals(impressions, strict).select(F.lit("impression").alias("kind"), "*")
             .unionByName(logs.valid_referrals(actions, strict).select(F.lit("action").alias("kind"), "*")))
@@ -179,6 +183,7 @@ def rejected_log_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def backfill_request_times(spark: SparkSession, tables_dir: str, tz: str = DEFAULT_TZ) -> DataFrame:
+    """Every request row with log_date and log_time reset from log_ts in ``tz``."""
     requests, _, _ = ad_logs(spark, tables_dir)
     return logs.backfill_log_time(requests, tz)
 

@@ -58,7 +58,6 @@ def test_report_laws(spark, sf):
 
 
 def test_reports_ignore_duplicated_input(spark, sf, scratch):
-    import os
     from funnelkit.operators import funnel
     from funnelkit.plans.common import ad_logs
     requests, impressions, actions = ad_logs(spark, sf)
