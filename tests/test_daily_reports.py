@@ -77,3 +77,27 @@ def test_report_plan_has_one_expand_and_no_python(spark, sf):
 def test_report_files_match_reference_sql(spark, sf):
     assert_same_rows(rows_of_spark(d.write_report_files(spark, sf)),
                      rows_of_sql(duck(sf), reference_sql("write_report_files")))
+
+
+def test_reports_with_one_device_holding_a_third_of_requests(spark, sf, scratch):
+    import os
+    from pyspark.sql import functions as F
+    from funnelkit.operators import funnel
+    from funnelkit.session import read_table
+    requests = read_table(spark, sf, "ad_requests")
+    hot = requests.where(F.col("user_id").isNotNull()).groupBy("user_id").count().orderBy(F.desc("count")).first()
+    # Made-up traffic: the busiest device's requests copied under new log ids until it sends over a third.
+    n = requests.count() // max(hot["count"], 1) // 2 + 1
+    copies = (requests.where(F.col("user_id") == hot["user_id"])
+              .withColumn("_i", F.explode(F.sequence(F.lit(1), F.lit(n))))
+              .withColumn("log_id", F.concat("log_id", F.lit("-"), F.col("_i").cast("string"))).drop("_i"))
+    tables = os.path.join(scratch, "skewed")
+    requests.unionByName(copies).write.mode("overwrite").parquet(os.path.join(tables, "ad_requests.parquet"))
+    for name in ("ad_impressions", "ad_actions"):
+        read_table(spark, sf, name).write.mode("overwrite").parquet(os.path.join(tables, f"{name}.parquet"))
+    skewed = read_table(spark, tables, "ad_requests")
+    share = skewed.where(F.col("user_id") == hot["user_id"]).count() / skewed.count()
+    assert share > 1 / 3
+    out = funnel.funnel_reports(funnel.funnel_wide(skewed, read_table(spark, tables, "ad_impressions"),
+                                                   read_table(spark, tables, "ad_actions")))
+    assert_same_rows(rows_of_spark(out), rows_of_sql(duck(tables), reference_sql("daily_funnel_reports")))
