@@ -35,3 +35,17 @@ def test_rejected_plus_accepted_equal_input(spark, sf):
     rejected = identity.rejected_rows(crm, tags).count()
     accepted = identity.valid_crm(crm).count() + identity.valid_tags(tags).count()
     assert rejected + accepted == crm.count() + tags.count()
+
+
+def test_sha256_of_gbk_bytes(spark):
+    import hashlib
+    from funnelkit.functions import sha256_hex
+    spark.conf.set("spark.sql.legacy.javaCharsets", "true")
+    try:
+        # Made-up names in Chinese script.
+        values = ["123", "张三", "李四abc"]
+        df = spark.createDataFrame([(v,) for v in values], "v string")
+        got = [r["h"] for r in df.select(sha256_hex("v", "GBK").alias("h")).collect()]
+        assert got == [hashlib.sha256(v.encode("gbk")).hexdigest() for v in values]
+    finally:
+        spark.conf.set("spark.sql.legacy.javaCharsets", "false")
