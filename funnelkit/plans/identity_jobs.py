@@ -9,7 +9,7 @@ from funnelkit.functions import split_keep, strip_phone_prefix
 from funnelkit.operators import identity
 from funnelkit.schemas import PAYMENT_LAYOUT
 from funnelkit.session import fresh_dir, read_table
-from funnelkit.sources.text import compact_files, split_fields
+from funnelkit.sources.text import compact_files, read_lines, split_fields
 
 
 def _lines(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -31,6 +31,14 @@ def run_crm_tag_join(crm_lines: DataFrame, tag_lines: DataFrame, output_dir: str
     return back.select(F.get(split_keep("value", "\t"), 1).alias("phone"), F.col("value").alias("line"))
 
 
+def run_crm_tag_join_files(spark: SparkSession, crm_paths: str | list[str], tag_paths: str | list[str],
+                           output_dir: str, files: int = 4) -> DataFrame:
+    """The CRM job from raw export files: read both exports as text lines (with their file), join and write."""
+    crm = read_lines(spark, crm_paths, with_path=True).withColumnRenamed("value", "line")
+    tags = read_lines(spark, tag_paths, with_path=True).withColumnRenamed("value", "line")
+    return run_crm_tag_join(crm, tags, output_dir, files)
+
+
 def crm_tag_join(spark: SparkSession, tables_dir: str) -> DataFrame:
     """CRM and tag exports joined per phone into 271-field records, written as text and read back."""
     return run_crm_tag_join(_lines(spark, tables_dir, "crm_lines"), _lines(spark, tables_dir, "tag_lines"),

@@ -90,3 +90,17 @@ def test_delimited_split_keeps_or_drops_trailing_fields(spark):
     got = df.select(split_keep("s", "\t").alias("k"), split_drop_trailing("s", "\t").alias("d")).collect()
     assert [r["k"] for r in got] == [["a", "b", "", ""], [""], ["", "", ""], ["", "a"]]
     assert [r["d"] for r in got] == [["a", "b"], [""], [], ["", "a"]]
+
+
+def test_word_count_and_json_logs_from_files(spark, sf, scratch):
+    from pyspark.sql import functions as F
+    from funnelkit.sources.logs import read_json_logs
+    words = os.path.join(scratch, "word-files")
+    (spark.read.parquet(f"{sf}/feed_messages.parquet").where("topic = 'words' AND value IS NOT NULL")
+     .select(F.col("value").cast("string").alias("value")).write.mode("overwrite").text(words))
+    assert_same_rows(rows_of_spark(text_jobs.word_count_files(spark, words)),
+                     rows_of_sql(duck(sf), reference_sql("word_count")))
+    feed = os.path.join(scratch, "json-files")
+    spark.read.parquet(f"{sf}/raw_log_lines.parquet").select("line").write.mode("overwrite").text(feed)
+    raw = [(r["path"], r["line"]) for r in spark.read.parquet(f"{sf}/raw_log_lines.parquet").collect()]
+    assert read_json_logs(spark, feed).count() == len(python_json_split(raw))
