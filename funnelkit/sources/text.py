@@ -38,6 +38,8 @@ def read_small_files(spark: SparkSession, path: str, target_bytes: int = 102_400
 
     The file source bins whole small files into one split up to ``spark.sql.files.maxPartitionBytes``; the
     per-file open cost keeps a split from collecting thousands of tiny files. Lines are never split or merged.
+    Split sizes are session settings, read when the scan is planned (per-read options do not change them), so this
+    sets both on the session.
     """
     spark.conf.set("spark.sql.files.maxPartitionBytes", str(target_bytes))
     spark.conf.set("spark.sql.files.openCostInBytes", str(open_cost_bytes))
