@@ -104,3 +104,28 @@ def test_word_count_and_json_logs_from_files(spark, sf, scratch):
     spark.read.parquet(f"{sf}/raw_log_lines.parquet").select("line").write.mode("overwrite").text(feed)
     raw = [(r["path"], r["line"]) for r in spark.read.parquet(f"{sf}/raw_log_lines.parquet").collect()]
     assert read_json_logs(spark, feed).count() == len(python_json_split(raw))
+
+
+def _java_split(text, sep):
+    """String.split with a literal separator: trailing empty fields dropped; no separator gives the text itself."""
+    if sep not in text:
+        return [text]
+    parts = text.split(sep)
+    while parts and parts[-1] == "":
+        parts.pop()
+    return parts
+
+
+def test_split_drop_trailing_matches_java_rule_on_random_text(spark):
+    import random
+    from funnelkit.functions import split_drop_trailing, split_keep
+    rng = random.Random(7)
+    alphabet = [" ", " ", "\t", "a", "b", "é", "中", ",", "|", "."]
+    texts = ["", " ", "  ", "\t", "|", "||a||"] + [
+        "".join(rng.choice(alphabet) for _ in range(rng.randint(0, 12))) for _ in range(400)]
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    for sep in (" ", "\t", "|", "."):
+        got = df.select("t", split_drop_trailing("t", sep).alias("d"), split_keep("t", sep).alias("k")).collect()
+        for row in got:
+            assert row["d"] == _java_split(row["t"], sep), (row["t"], sep)
+            assert row["k"] == row["t"].split(sep), (row["t"], sep)
