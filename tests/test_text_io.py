@@ -129,3 +129,13 @@ def test_split_drop_trailing_matches_java_rule_on_random_text(spark):
         for row in got:
             assert row["d"] == _java_split(row["t"], sep), (row["t"], sep)
             assert row["k"] == row["t"].split(sep), (row["t"], sep)
+
+
+def test_vector_sum_cuts_to_the_shortest_and_fans_out(spark):
+    from funnelkit.operators.text import fan_out_keys, vector_sum
+    rows = spark.createDataFrame([("a", [1, 2, 3]), ("a", [1, 2, 3]), ("c", [3, 4, 5]), ("d", [1, 2]), ("d", [5]),
+                                  ("e", [])], "k string, v array<bigint>")
+    got = {r["k"]: r["sums"] for r in vector_sum(rows, "k", "v").collect()}
+    assert got == {"a": [2, 4, 6], "c": [3, 4, 5], "d": [6], "e": []}
+    salted = fan_out_keys(vector_sum(rows, "k", "v").where("k = 'a'"), "k", 3).collect()
+    assert sorted((r["key"], r["sums"]) for r in salted) == [("a1", [2, 4, 6]), ("a2", [2, 4, 6]), ("a3", [2, 4, 6])]
