@@ -139,3 +139,27 @@ def test_vector_sum_cuts_to_the_shortest_and_fans_out(spark):
     assert got == {"a": [2, 4, 6], "c": [3, 4, 5], "d": [6], "e": []}
     salted = fan_out_keys(vector_sum(rows, "k", "v").where("k = 'a'"), "k", 3).collect()
     assert sorted((r["key"], r["sums"]) for r in salted) == [("a1", [2, 4, 6]), ("a2", [2, 4, 6]), ("a3", [2, 4, 6])]
+
+
+def test_command_line_runs_the_daily_job(spark, sf, scratch):
+    from funnelkit.__main__ import main
+    out = os.path.join(scratch, "cli-daily")
+    main(["daily-reports", "--tables", sf, "--output", out])
+    assert sorted(os.path.basename(p) for p in glob.glob(os.path.join(out, "*"))) == sorted(
+        ["_all", "campaign", "campaign_segment", "campaign_zone", "media", "media_segment", "media_zone",
+         "independent", "independent_segment", "independent_zone"])
+    assert spark.read.parquet(os.path.join(out, "independent")).columns[0] == "report_date"
+
+
+def test_command_line_runs_the_json_job(spark, sf, scratch):
+    from pyspark.sql import functions as F
+    from funnelkit.__main__ import main
+    feed = os.path.join(scratch, "cli-feed")
+    lines = spark.read.parquet(f"{sf}/raw_log_lines.parquet").withColumn("kind", F.split("path", "/").getItem(0))
+    for kind in ("match", "impre", "action"):
+        lines.where(F.col("kind") == kind).select("line").write.text(os.path.join(feed, kind))
+    out = os.path.join(scratch, "cli-json")
+    main(["json-reports", "--input", feed, "--output", out])
+    got = spark.read.parquet(os.path.join(out, "_all"))
+    assert_same_rows(rows_of_spark(got.select(*io_jobs.json_daily_funnel_report(spark, sf).columns)),
+                     rows_of_spark(io_jobs.json_daily_funnel_report(spark, sf)))
