@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from funnelkit.operators import audit
 from funnelkit.operators.logs import slice_logs
@@ -63,6 +64,8 @@ def slice_user_requests(spark: SparkSession, tables_dir: str, user: str | None =
     requests, _, _ = ad_logs(spark, tables_dir)
     if user is None:
         user = audit.most_frequent_user(requests)
+    if user is None:
+        return requests.where(F.lit(False))
     return slice_logs(requests, user_id=user, **equals)
 
 

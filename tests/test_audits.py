@@ -40,3 +40,13 @@ def test_preview_rows_are_input_rows(spark, sf):
     src = rows_of_sql(duck(sf), "SELECT log_id, user_id, campaign_id FROM ad_requests")
     got = rows_of_spark(spark.createDataFrame(out))
     assert all(src[k] >= v for k, v in got.items())
+
+
+def test_slice_without_any_user_is_empty(spark, sf, scratch):
+    import os
+    from pyspark.sql import functions as F
+    tables = os.path.join(scratch, "no-users")
+    # Made-up variant of the request log with every user removed.
+    (spark.read.parquet(f"{sf}/ad_requests.parquet").withColumn("user_id", F.lit(None).cast("string"))
+     .write.mode("overwrite").parquet(os.path.join(tables, "ad_requests.parquet")))
+    assert a.slice_user_requests(spark, tables).count() == 0
