@@ -10,7 +10,7 @@ from funnelkit.operators import funnel, logs
 from funnelkit.operators.dedup import earliest_log_rows
 from funnelkit.plans.common import ad_logs
 from funnelkit.schemas import ADDITIVE_MEASURES, DEFAULT_TZ, FUNNEL_METRICS, REPORTS
-from funnelkit.session import fresh_dir
+from funnelkit.session import fresh_dir, read_table
 from funnelkit.sources.reports import report_lines, write_report_lines, write_reports
 from funnelkit.sources.text import write_by_key
 
@@ -109,7 +109,7 @@ def write_report_files(spark: SparkSession, tables_dir: str, tz: str = DEFAULT_T
 
 def request_facts(spark: SparkSession, tables_dir: str, tz: str = DEFAULT_TZ) -> DataFrame:
     """Each deduplicated request as report dimensions, user, matched flag and prices."""
-    requests, _, _ = ad_logs(spark, tables_dir)
+    requests = read_table(spark, tables_dir, "ad_requests")
     return logs.request_facts(requests, tz)
 
 
@@ -121,31 +121,32 @@ def funnel_wide(spark: SparkSession, tables_dir: str, tz: str = DEFAULT_TZ) -> D
 
 def attach_impressions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each distinct request with a flag for any impression referring to it."""
-    requests, impressions, _ = ad_logs(spark, tables_dir)
+    requests, impressions = (read_table(spark, tables_dir, "ad_requests"),
+                             read_table(spark, tables_dir, "ad_impressions"))
     return funnel.attach_impressions(requests, impressions)
 
 
 def collapse_actions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per referred request: stage flags and the latest download's price."""
-    _, _, actions = ad_logs(spark, tables_dir)
+    actions = read_table(spark, tables_dir, "ad_actions")
     return logs.collapse_actions(actions)
 
 
 def decode_actions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every action row decoded into stage flags and the pay price that counts."""
-    _, _, actions = ad_logs(spark, tables_dir)
+    actions = read_table(spark, tables_dir, "ad_actions")
     return logs.decode_actions(actions)
 
 
 def dedupe_actions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One whole action row per referred request and action type."""
-    _, _, actions = ad_logs(spark, tables_dir)
+    actions = read_table(spark, tables_dir, "ad_actions")
     return logs.dedupe_actions(actions)
 
 
 def first_request_per_id(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One whole request row per log id, the earliest, deterministically."""
-    requests, _, _ = ad_logs(spark, tables_dir)
+    requests = read_table(spark, tables_dir, "ad_requests")
     return earliest_log_rows(requests, ["log_id"])
 
 
@@ -163,13 +164,14 @@ def funnel_engaged(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def valid_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Request rows that pass the log validator."""
-    requests, _, _ = ad_logs(spark, tables_dir)
+    requests = read_table(spark, tables_dir, "ad_requests")
     return logs.valid_requests(requests)
 
 
 def valid_referrals(spark: SparkSession, tables_dir: str, strict: bool = False) -> DataFrame:
     """Impression and action rows that name their request (``strict`` adds the log validator)."""
-    _, impressions, actions = ad_logs(spark, tables_dir)
+    impressions, actions = (read_table(spark, tables_dir, "ad_impressions"),
+                            read_table(spark, tables_dir, "ad_actions"))
     return (logs.valid_referrals(impressions, strict).select(F.lit("impression").alias("kind"), "*")
             .unionByName(logs.valid_referrals(actions, strict).select(F.lit("action").alias("kind"), "*")))
 
@@ -184,7 +186,7 @@ def rejected_log_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def backfill_request_times(spark: SparkSession, tables_dir: str, tz: str = DEFAULT_TZ) -> DataFrame:
     """Every request row with log_date and log_time reset from log_ts in ``tz``."""
-    requests, _, _ = ad_logs(spark, tables_dir)
+    requests = read_table(spark, tables_dir, "ad_requests")
     return logs.backfill_log_time(requests, tz)
 
 

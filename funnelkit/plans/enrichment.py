@@ -5,9 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from funnelkit.operators.logs import backfill_log_time, enrich_events
-from funnelkit.plans.common import ad_logs
 from funnelkit.schemas import DEFAULT_TZ, LOG_COLUMNS
-from funnelkit.session import fresh_dir
+from funnelkit.session import fresh_dir, read_table
 from funnelkit.sources.logs import read_avro_logs
 from funnelkit.sources.text import write_delimited
 
@@ -41,11 +40,12 @@ def run_action_enrichment(spark: SparkSession, avro_root: str, output_dir: str,
 
 def enrich_action_logs(spark: SparkSession, tables_dir: str, tz: str = DEFAULT_TZ) -> DataFrame:
     """Actions attached to their requests, from the Parquet logs; written as text and returned as a table."""
-    requests, _, actions = ad_logs(spark, tables_dir)
+    requests, actions = read_table(spark, tables_dir, "ad_requests"), read_table(spark, tables_dir, "ad_actions")
     return write_enriched(actions, requests, fresh_dir(spark, "enriched-actions"), tz, with_requests=True)
 
 
 def enrich_impression_logs(spark: SparkSession, tables_dir: str, tz: str = DEFAULT_TZ) -> DataFrame:
     """Impressions attached to their requests, from the Parquet logs; written as text and returned as a table."""
-    requests, impressions, _ = ad_logs(spark, tables_dir)
+    requests, impressions = (read_table(spark, tables_dir, "ad_requests"),
+                             read_table(spark, tables_dir, "ad_impressions"))
     return write_enriched(impressions, requests, fresh_dir(spark, "enriched-impressions"), tz)
