@@ -50,3 +50,12 @@ def test_slice_without_any_user_is_empty(spark, sf, scratch):
     (spark.read.parquet(f"{sf}/ad_requests.parquet").withColumn("user_id", F.lit(None).cast("string"))
      .write.mode("overwrite").parquet(os.path.join(tables, "ad_requests.parquet")))
     assert a.slice_user_requests(spark, tables).count() == 0
+
+
+def test_repeat_downloader_options(spark, sf):
+    everyone = a.repeat_downloaders(spark, sf).collect()
+    same_app = a.repeat_downloaders(spark, sf, same_app=True).collect()
+    assert {r["user_id"] for r in same_app} == {r["user_id"] for r in everyone if r["distinct_apps"] < r["downloads"]}
+    first = next(r for r in everyone if r["user_id"] is not None)
+    only = a.repeat_downloaders(spark, sf, user=first["user_id"]).collect()
+    assert [tuple(r) for r in only] == [tuple(first)]
