@@ -85,7 +85,7 @@ def run_detail_rows(spark: SparkSession, tables_dir: str, output_dir: str, tz: s
     requests, impressions, actions = ad_logs(spark, tables_dir)
     rows = funnel.funnel_detail_rows(requests, impressions, actions, tz)
     staged_path = f"{output_dir.rstrip('/')}/_rows"
-    rows.write.mode("overwrite").parquet(staged_path)
+    rows.write.parquet(staged_path)
     staged = spark.read.parquet(staged_path)
     value_cols = [c for c in staged.columns if c != "report"]
     keyed = staged.select("report", F.concat_ws(",", *[F.coalesce(F.col(c).cast("string"), F.lit("null"))
@@ -180,7 +180,7 @@ def rejected_log_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Log rows failing validation, with their kind and the first failed rule, written to a quarantine folder."""
     rows = logs.rejected_log_rows(*ad_logs(spark, tables_dir))
     out = fresh_dir(spark, "log-quarantine")
-    rows.write.mode("overwrite").parquet(out)
+    rows.write.parquet(out)
     return spark.read.parquet(out)
 
 

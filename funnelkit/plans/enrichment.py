@@ -21,7 +21,7 @@ def write_enriched(events: DataFrame, requests: DataFrame, output_dir: str, tz:
     """
     spark = events.sparkSession
     table = f"{output_dir.rstrip('/')}/table"
-    enrich_events(events, requests, tz).write.mode("overwrite").parquet(table)
+    enrich_events(events, requests, tz).write.parquet(table)
     enriched = spark.read.parquet(table).select(*LOG_COLUMNS)
     write_delimited(enriched, f"{output_dir.rstrip('/')}/enriched", ",", LOG_COLUMNS)
     if with_requests:

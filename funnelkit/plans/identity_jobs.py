@@ -62,7 +62,7 @@ def crm_rejected_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """CRM and tag lines failing validation, written to a quarantine folder and read back."""
     rejected = identity.rejected_rows(_lines(spark, tables_dir, "crm_lines"), _lines(spark, tables_dir, "tag_lines"))
     out = fresh_dir(spark, "crm-quarantine")
-    rejected.write.mode("overwrite").parquet(out)
+    rejected.write.parquet(out)
     return spark.read.parquet(out).select("source", "path", "line", "reason")
 
 

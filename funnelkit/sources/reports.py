@@ -19,12 +19,12 @@ def write_reports(df: DataFrame, path: str, reports: Mapping[str, Sequence[str]]
     of the write it was running. Returns the staged table.
     """
     staged_path = f"{path.rstrip('/')}/_all"
-    df.write.mode("overwrite").partitionBy("report").parquet(staged_path)
+    df.write.partitionBy("report").parquet(staged_path)
     staged = df.sparkSession.read.parquet(staged_path)
 
     def write_one(name: str) -> None:
         (staged.where(F.col("report") == name).select(*reports[name], *metrics)
-         .write.mode("overwrite").parquet(f"{path.rstrip('/')}/{name}"))
+         .write.parquet(f"{path.rstrip('/')}/{name}"))
 
     # The per-report writes are independent small jobs; submitting them together lets the scheduler overlap them.
     with ThreadPoolExecutor(max_workers=min(len(reports), 9)) as pool:
@@ -51,4 +51,4 @@ def write_report_lines(lines: DataFrame, path: str, files_per_report: int = 16)
     Rows are clustered by report and each report is spread over at most ``files_per_report`` tasks, so a large
     report is not written by a single task.
     """
-    spread_by_key(lines, "report", files_per_report, "line").write.mode("overwrite").partitionBy("report").text(path)
+    spread_by_key(lines, "report", files_per_report, "line").write.partitionBy("report").text(path)

@@ -74,7 +74,7 @@ def read_delimited(spark: SparkSession, paths: str | Sequence[str], sep: str,
 
 def write_delimited(df: DataFrame, path: str, sep: str = ",", columns: Sequence[str] | None = None) -> None:
     """Write rows as unquoted ``sep``-joined text lines, nulls printed as ``null``."""
-    df.select(delimited_line(columns or df.columns, sep).alias("value")).write.mode("overwrite").text(path)
+    df.select(delimited_line(columns or df.columns, sep).alias("value")).write.text(path)
 
 
 def spread_by_key(df: DataFrame, key: str, spread_over: int, salt_of: str) -> DataFrame:
@@ -97,7 +97,7 @@ def write_by_key(df: DataFrame, key: str, value: str, path: str, files_per_key:
     rows = df.where(F.col(key).isNotNull() & (F.length(F.col(key).cast("string")) > 0))
     lines = rows.select(F.col(key).cast("string").alias("_key"),
                         F.concat_ws("\t", F.col(key).cast("string"), F.col(value).cast("string")).alias("value"))
-    spread_by_key(lines, "_key", files_per_key, "value").write.mode("overwrite").partitionBy("_key").text(path)
+    spread_by_key(lines, "_key", files_per_key, "value").write.partitionBy("_key").text(path)
 
 
 def compact_files(df: DataFrame, path: str, n: int, col: str = "line") -> None:
@@ -106,4 +106,4 @@ def compact_files(df: DataFrame, path: str, n: int, col: str = "line") -> None:
     A round-robin repartition spreads lines evenly over the ``n`` output tasks (AQE keeps an explicit
     partition count).
     """
-    df.select(F.col(col).alias("value")).repartition(n).write.mode("overwrite").text(path)
+    df.select(F.col(col).alias("value")).repartition(n).write.text(path)
