@@ -6,6 +6,7 @@ sends a large share of the traffic is reduced map-side instead of landing whole
 
 from __future__ import annotations
 
+import math
 import re
 
 from pyspark.sql import DataFrame
@@ -62,6 +63,19 @@ def heavy_hitters(requests: DataFrame, impressions: DataFrame, request_threshold
     return heavy_req.unionByName(heavy_imp)
 
 
+def heavy_hitters_by_share(requests: DataFrame, impressions: DataFrame, share: float = 0.01) -> DataFrame:
+    """``heavy_hitters`` with thresholds set to ``share`` of the day's deduplicated requests and impressions.
+
+    The two totals are one small aggregate read back as numbers; the thresholds are the smallest counts reaching
+    the share (at least 1), so the audit adapts to the size of the day.
+    """
+    reqs = first_requests(requests, needed=["user_id", "user_ip"])
+    imps = earliest_log_rows(impressions, ["log_id"], needed=["user_id", "user_ip"], nonnull=["log_id"])
+    n_req = reqs.count()
+    n_imp = imps.where(nonblank("user_id")).count()
+    return heavy_hitters(requests, impressions, max(1, math.ceil(share * n_req)), max(1, math.ceil(share * n_imp)))
+
+
 def log_profile(requests: DataFrame, impressions: DataFrame, actions: DataFrame) -> DataFrame:
     """Per log: all rows, distinct non-null ids, null ids, and (actions only) rows of unknown or null type."""
     def profile(df: DataFrame, kind: str, unknown) -> DataFrame:

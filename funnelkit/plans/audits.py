@@ -32,6 +32,14 @@ def heavy_hitters(spark: SparkSession, tables_dir: str, request_threshold: int =
     return audit.heavy_hitters(requests, impressions, request_threshold, impression_threshold)
 
 
+def heavy_hitters_by_share(spark: SparkSession, tables_dir: str, share: float = 0.01) -> DataFrame:
+    """(user, IP) pairs holding at least ``share`` of the deduplicated requests, or of the impressions of
+    identified users."""
+    requests, impressions = (read_table(spark, tables_dir, "ad_requests"),
+                             read_table(spark, tables_dir, "ad_impressions"))
+    return audit.heavy_hitters_by_share(requests, impressions, share)
+
+
 def log_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Row counts before and after dedup per log, and actions of unknown type."""
     return audit.log_profile(*ad_logs(spark, tables_dir))

@@ -5,7 +5,7 @@ from funnelkit.plans import audits as a
 
 from helpers import assert_same_rows, duck, rows_of_spark, rows_of_sql
 
-QUERIES = ["repeat_downloaders", "duplicate_requests", "heavy_hitters", "log_profile", "reconcile_logs",
+QUERIES = ["repeat_downloaders", "duplicate_requests", "heavy_hitters", "heavy_hitters_by_share", "log_profile", "reconcile_logs",
            "heavy_user_conversions", "combined_activity", "device_app_sets", "slice_user_requests", "top_log_ids"]
 
 
@@ -59,3 +59,8 @@ def test_repeat_downloader_options(spark, sf):
     first = next(r for r in everyone if r["user_id"] is not None)
     only = a.repeat_downloaders(spark, sf, user=first["user_id"]).collect()
     assert [tuple(r) for r in only] == [tuple(first)]
+
+
+def test_share_based_heavy_hitters_find_the_busiest_device(spark, sf):
+    rows = a.heavy_hitters_by_share(spark, sf).collect()
+    assert any(r["kind"] == "request" for r in rows)
