@@ -101,3 +101,7 @@ def test_reports_with_one_device_holding_a_third_of_requests(spark, sf, scratch)
     out = funnel.funnel_reports(funnel.funnel_wide(skewed, read_table(spark, tables, "ad_impressions"),
                                                    read_table(spark, tables, "ad_actions")))
     assert_same_rows(rows_of_spark(out), rows_of_sql(duck(tables), reference_sql("daily_funnel_reports")))
+
+
+def test_approx_users_within_tolerance_on_odd_rows(spark, odd):
+    test_approx_users_within_tolerance(spark, odd)
