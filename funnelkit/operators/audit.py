@@ -175,6 +175,16 @@ def top_k(df: DataFrame, cols: list[str], k: int = 3) -> DataFrame:
     return df.select(*cols).orderBy(*[F.col(c).desc_nulls_last() for c in cols]).limit(k)
 
 
-def preview(df: DataFrame, cols: list[str], n: int = 20) -> DataFrame:
-    """The first ``n`` rows of a projection, for inspection."""
-    return df.select(*cols).limit(n)
+def preview(df: DataFrame, cols: list[str], n: int = 20, order: list[str] | None = None) -> DataFrame:
+    """The first ``n`` rows of a projection, for inspection; with ``order``, the first by those columns."""
+    out = df.select(*cols)
+    if order:
+        out = out.orderBy(*order)
+    return out.limit(n)
+
+
+def preview_sql(df: DataFrame, view: str, cols: list[str], n: int = 20) -> DataFrame:
+    """The same preview written in SQL against a temporary view of ``df`` named ``view``."""
+    df.createOrReplaceTempView(view)
+    quoted = ", ".join(f"`{c}`" for c in cols)
+    return df.sparkSession.sql(f"SELECT {quoted} FROM `{view}` LIMIT {int(n)}")

@@ -64,3 +64,12 @@ def test_repeat_downloader_options(spark, sf):
 def test_share_based_heavy_hitters_find_the_busiest_device(spark, sf):
     rows = a.heavy_hitters_by_share(spark, sf).collect()
     assert any(r["kind"] == "request" for r in rows)
+
+
+def test_preview_forms(spark, sf):
+    from funnelkit.operators import audit
+    requests = spark.read.parquet(f"{sf}/ad_requests.parquet")
+    ordered = audit.preview(requests, ["log_id", "app_id"], 5, order=["log_id"]).collect()
+    assert [r["log_id"] for r in ordered] == sorted(r["log_id"] for r in ordered)
+    via_sql = audit.preview_sql(requests, "requests_preview", ["log_id", "user_id", "campaign_id"], 7)
+    assert via_sql.columns == ["log_id", "user_id", "campaign_id"] and via_sql.count() == 7
