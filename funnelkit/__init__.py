@@ -7,6 +7,9 @@ Every job is a composition of DataFrame, Spark SQL and Structured Streaming oper
 * ``operators`` DataFrame-to-DataFrame building blocks (dedup, funnel joins, reports, audits, identities)
 * ``plans``     end-to-end jobs that read tables, run operators and write results
 * ``streaming`` Structured Streaming jobs over message logs
+
+``python -m funnelkit <job>`` (or ``spark-submit funnelkit/__main__.py <job>``) runs the main jobs from the
+command line.
 """
 
 __version__ = "0.1.0"
