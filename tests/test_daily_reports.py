@@ -105,3 +105,8 @@ def test_reports_with_one_device_holding_a_third_of_requests(spark, sf, scratch)
 
 def test_approx_users_within_tolerance_on_odd_rows(spark, odd):
     test_approx_users_within_tolerance(spark, odd)
+
+
+def test_report_time_zone_is_a_parameter(spark, sf):
+    sql = reference_sql("report_independent_segment").replace("INTERVAL 8 HOUR", "INTERVAL 0 HOUR")
+    assert_same_rows(rows_of_spark(d.report_independent_segment(spark, sf, tz="UTC")), rows_of_sql(duck(sf), sql))
