@@ -177,3 +177,7 @@ def test_read_delimited_keeps_ragged_rows_visible(spark, scratch):
     assert rows["v0"]["User_Apps"] == "v36" and rows["v0"]["n_fields"] == 37
     assert rows["id1"]["Ads_log_Batch_Id"] == '"b"' and rows["id1"]["Match_Type"] is None
     assert rows["id1"]["n_fields"] == 3
+
+
+def test_json_conversion_on_odd_rows(spark, odd):
+    test_json_conversion_matches_python_parser(spark, odd)
