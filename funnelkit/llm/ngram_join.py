@@ -20,6 +20,9 @@ from funnelkit.llm.components import connected_components
 from funnelkit.llm.shingles import shingle_set
 
 _BITS = 22
+#: Beyond the rarest shingles of which similar texts must share one, this percentage more of a text's shingles is compared,
+#: and similar texts must then share as many more.
+_MORE = 5
 
 
 def _needed(size, percent: int):
@@ -108,7 +111,7 @@ def similar_texts(docs: DataFrame, key: str = "doc_id", text: str = "text", word
             sizes.append(len(s))
             prints.append(int((s ^ (mixed >> np.uint64(32))).sum(dtype=np.uint64)) >> 1)
             order = (weights.value[(s >> np.uint64(64 - _BITS)).astype(np.int64)].astype(np.uint64) << np.uint64(59)) | (s >> np.uint64(5))
-            take = len(s) - _needed(len(s), percent) + 1 if len(s) else 0
+            take = len(s) - _needed(len(s), percent) + 1 + _MORE * len(s) // 100 if len(s) else 0
             rare.append(np.partition(order, take - 1)[:take].astype(np.int64) if take else order.astype(np.int64))
         ends = np.cumsum([0, *map(len, rare)])
         lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate([np.empty(0, np.int64), *rare])))
@@ -126,7 +129,13 @@ def similar_texts(docs: DataFrame, key: str = "doc_id", text: str = "text", word
     begins = F.coalesce(100 * F.col("before") < percent * F.col("n"), F.lit(True))
     ends = F.coalesce(100 * F.col("n") < percent * F.col("after"), F.lit(True))
     meeting = F.last(F.when(begins, F.col("id")), ignorenulls=True).over(by_size.rowsBetween(Window.unboundedPreceding, 0))
-    members = lists.withColumn("meeting", meeting).where(~(begins & ends)).select("meeting", "id").distinct().checkpoint()
+    met = lists.withColumn("meeting", meeting).where(~(begins & ends)).groupBy("meeting", "id", "n").agg(F.count("*").alias("shared")).checkpoint()
+    # A link partner can be smaller, and then adds fewer shingles.
+    least = 1 + F.floor(F.floor(F.col("n") * percent / 100) * _MORE / 100)
+    able = met.groupBy("id", "n").agg(F.sum("shared").alias("shared")).where(F.col("shared") >= least).select("id")
+    members = met.join(able, "id", "left_semi").select("meeting", "id")
+    several = members.groupBy("meeting").agg(F.count("*").alias("size")).where("size > 1")
+    members = members.join(several, "meeting").checkpoint()
     links = _links(docs, members, words, percent, group_rows, broadcast_rows)
     parts = connected_components(links)
     of_first = first.join(parts, "id", "left").select("n", "print", "rare_print", F.coalesce("component", "id").alias("component_id"))
@@ -145,8 +154,8 @@ def _links(docs: DataFrame, members: DataFrame, words: int, percent: int, group_
 
     chosen = docs.join(wanted, "id", "left_semi")
     sets = chosen.select("id", column_function(shingle, "binary", chosen["text"]).alias("grams"))
-    cuts = members.groupBy("meeting").agg(F.ceil(F.count("*") / group_rows).cast("int").alias("cuts"))
-    placed = members.join(cuts, "meeting").withColumn("cut", F.pmod(F.xxhash64("id"), F.col("cuts")).cast("int"))
+    placed = members.withColumn("cuts", F.ceil(F.col("size") / group_rows).cast("int"))
+    placed = placed.withColumn("cut", F.pmod(F.xxhash64("id"), F.col("cuts")).cast("int"))
     placed = placed.select("id", "meeting", "cut", F.explode(F.sequence(F.lit(0), F.col("cuts") - 1)).alias("other"))
     placed = placed.select("id", "meeting", F.least("cut", "other").alias("i"), F.greatest("cut", "other").alias("j"))
     tasks = max(1, members.count() // 500)
