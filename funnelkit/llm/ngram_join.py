@@ -22,7 +22,7 @@ from funnelkit.llm.shingles import shingle_set
 _BITS = 22
 #: Beyond the rarest shingles of which similar texts must share one, this percentage more of a text's shingles is compared,
 #: and similar texts must then share as many more.
-_MORE = 5
+_MORE = 10
 
 
 def _needed(size, percent: int):
@@ -43,7 +43,7 @@ def shingle_weights(docs: DataFrame, text: str, words: int) -> np.ndarray:
             for part in slices(batch.column(0)):
                 found = np.concatenate([np.empty(0, np.uint64), *(shingle_set(t, words) for t in part.to_pylist())])
                 total += np.bincount((found >> np.uint64(64 - _BITS)).astype(np.int64), minlength=1 << _BITS)
-        at = np.flatnonzero(total >= 4 + 3 * total.mean())
+        at = np.flatnonzero(total >= 2 + total.mean())
         yield pa.RecordBatch.from_arrays([pa.array(at, pa.int32()), pa.array(total[at])], ["bucket", "n"])
         yield pa.RecordBatch.from_arrays([pa.array([-1], pa.int32()), pa.array([total.sum()])], ["bucket", "n"])
 
@@ -51,7 +51,7 @@ def shingle_weights(docs: DataFrame, text: str, words: int) -> np.ndarray:
     rows = counts.toArrow()
     buckets, n = rows["bucket"].to_numpy(), rows["n"].to_numpy()
     mean = max(n[buckets < 0].sum() / (1 << _BITS), 1e-9)
-    frequent = (buckets >= 0) & (n > 4 * mean + 8)
+    frequent = (buckets >= 0) & (n > mean + 6 * np.sqrt(mean) + 4)
     weights = np.zeros(1 << _BITS, dtype=np.uint8)
     weights[buckets[frequent]] = np.clip(np.log2(n[frequent] / max(mean, 1)), 1, 15)
     return weights
