@@ -135,7 +135,7 @@ def find_overlaps(docs: DataFrame, benchmark: DataFrame, window: int = 10, text:
         def search(texts: pa.Array, tests=tests) -> pa.Array:
             return pa.array(search_shard(texts.to_pylist(), tests.value) if len(texts) else [], _RESULT_TYPE)
 
-        found = column_function(search, RESULT, docs[text])
+        found = column_function(search, RESULT, F.col(text))
         if block == 0:
             docs = docs.withColumn(to, found)
         else:
@@ -144,7 +144,7 @@ def find_overlaps(docs: DataFrame, benchmark: DataFrame, window: int = 10, text:
 
 
 def _merged(a, b):
-    longer = F.coalesce(b["longest.words"], F.lit(0)) > F.coalesce(a["longest.words"], F.lit(0))
+    longer = F.coalesce(b["longest"]["words"], F.lit(0)) > F.coalesce(a["longest"]["words"], F.lit(0))
     return F.struct(a["n_words"].alias("n_words"), F.concat(a["hits"], b["hits"]).alias("hits"),
                     F.array_sort(F.array_union(a["items"], b["items"])).alias("items"),
                     F.when(longer, b["longest"]).otherwise(a["longest"]).alias("longest"))
