@@ -43,7 +43,7 @@ def _crm_join(spark, args):
 
 def _enrich(spark, args):
     from funnelkit.plans.enrichment import run_action_enrichment
-    run_action_enrichment(spark, args.input, args.output, args.day, args.tz)
+    run_action_enrichment(spark, args.input, args.output, args.day, args.tz, collected=True)
 
 
 def _running_counts(spark, args):

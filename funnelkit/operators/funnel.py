@@ -338,7 +338,7 @@ def approx_reports(wide: DataFrame, reports: Mapping[str, Sequence[str]], lg_k:
     for m in ADDITIVE_MEASURES:
         aggs.append(F.sum(m).cast("bigint").alias(m))
         if m in USER_METRIC_OF:
-            sketch = F.hll_sketch_agg(F.when(F.col(m) > 0, F.col("user")), lg_k)
+            sketch = F.hll_sketch_agg(F.when(F.col(m) > 0, F.concat(F.lit("u"), F.col("user"))), lg_k)  # sketches skip empty strings
             aggs.append(F.hll_sketch_estimate(sketch).cast("double").alias("_est_" + m))
     out = _expand_reports(rows, reports, [], aggs)
     fixed = {USER_METRIC_OF[m]: F.least(F.col("_est_" + m), F.col(m).cast("double")) for m in USER_METRIC_OF}

@@ -34,9 +34,13 @@ def classify_records(df: DataFrame, col: str = "value") -> DataFrame:
 
 
 def fan_out_keys(df: DataFrame, key: str, n: int, out: str = "key") -> DataFrame:
-    """Copy each row ``n`` times with the suffixes 1..n appended to its key (key salting)."""
+    """Copy each row ``n`` times with the suffixes 1..n appended to its key (key salting).
+
+    Beyond ten copies a ``-`` stands before the suffix, so keys that end in digits stay apart.
+    """
+    mark = "-" if n > 10 else ""
     salted = df.withColumn("_salt", F.explode(F.sequence(F.lit(1), F.lit(n))))
-    return salted.withColumn(out, F.concat(F.col(key), F.col("_salt").cast("string"))).drop("_salt")
+    return salted.withColumn(out, F.concat(F.col(key), F.lit(mark), F.col("_salt").cast("string"))).drop("_salt")
 
 
 def vector_sum(df: DataFrame, key: str, vec: str, out: str = "sums") -> DataFrame:

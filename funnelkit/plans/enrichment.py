@@ -30,11 +30,12 @@ def write_enriched(events: DataFrame, requests: DataFrame, output_dir: str, tz:
 
 
 def run_action_enrichment(spark: SparkSession, avro_root: str, output_dir: str, day: str = "*",
-                          tz: str = DEFAULT_TZ) -> DataFrame:
+                          tz: str = DEFAULT_TZ, collected: bool = False) -> DataFrame:
     """The daily enrichment job: read one day (a ``yyyyMMdd`` glob) of the Avro request and action logs, write
-    the enriched actions and the backfilled requests as comma-joined text."""
-    requests = read_avro_logs(spark, avro_root, "match", day)
-    actions = read_avro_logs(spark, avro_root, "action", day)
+    the enriched actions and the backfilled requests as comma-joined text. ``collected`` reads the collectors' own
+    folders (see ``read_avro_logs``)."""
+    requests = read_avro_logs(spark, avro_root, "match", day, collected)
+    actions = read_avro_logs(spark, avro_root, "action", day, collected)
     return write_enriched(actions, requests, output_dir, tz, with_requests=True)
 
 

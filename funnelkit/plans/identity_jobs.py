@@ -16,23 +16,27 @@ def _lines(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return read_table(spark, tables_dir, name)
 
 
-def run_crm_tag_join(crm_lines: DataFrame, tag_lines: DataFrame, output_dir: str, files: int = 4,
-                     place_terms: list[str] | None = None) -> DataFrame:
-    """Join CRM and tag exports into 271-field records and write them as tab-separated text in ``files`` files.
+def run_crm_tag_join(crm_lines: DataFrame, tag_lines: DataFrame, output_dir: str,
+                     files: int | None = None) -> DataFrame:
+    """Join CRM and tag exports into 271-field records and write them as tab-separated text.
 
-    With ``place_terms`` only records whose address fields mention a term are written. Returns the written
-    records read back, as (phone, line).
+    The output has ``files`` files, or as many as its size calls for. Returns the written records read back, as
+    (phone, line).
     """
-    joined = identity.crm_tag_join(crm_lines, tag_lines)
-    if place_terms is not None:
-        joined = identity.place_filter(joined, place_terms)
-    compact_files(joined, output_dir, files)
-    back = crm_lines.sparkSession.read.text(output_dir)
+    return _write_records(identity.crm_tag_join(crm_lines, tag_lines), output_dir, files)
+
+
+def _write_records(joined: DataFrame, output_dir: str, files: int | None = None) -> DataFrame:
+    if files is None:
+        joined.select(F.col("line").alias("value")).hint("rebalance").write.text(output_dir)
+    else:
+        compact_files(joined, output_dir, files)
+    back = joined.sparkSession.read.text(output_dir)
     return back.select(F.get(split_keep("value", "\t"), 1).alias("phone"), F.col("value").alias("line"))
 
 
 def run_crm_tag_join_files(spark: SparkSession, crm_paths: str | list[str], tag_paths: str | list[str],
-                           output_dir: str, files: int = 4) -> DataFrame:
+                           output_dir: str, files: int | None = None) -> DataFrame:
     """The CRM job from raw export files: read both exports as text lines (with their file), join and write."""
     crm = read_lines(spark, crm_paths, with_path=True).withColumnRenamed("value", "line")
     tags = read_lines(spark, tag_paths, with_path=True).withColumnRenamed("value", "line")
@@ -48,9 +52,11 @@ def crm_tag_join(spark: SparkSession, tables_dir: str) -> DataFrame:
 def crm_place_filter(spark: SparkSession, tables_dir: str, terms: list[str] | None = None) -> DataFrame:
     """Joined CRM-tag records mentioning either of two place names (default: the two most common CRM cities)."""
     crm, tags = _lines(spark, tables_dir, "crm_lines"), _lines(spark, tables_dir, "tag_lines")
+    joined = identity.crm_tag_join(crm, tags)
     if terms is None:
-        terms = identity.common_values(identity.crm_tag_join(crm, tags), 17, 2)
-    return run_crm_tag_join(crm, tags, fresh_dir(spark, "crm-places"), place_terms=terms)
+        joined = joined.checkpoint()  # read twice: for the cities and for the records
+        terms = identity.common_values(joined, 17, 2)
+    return _write_records(identity.place_filter(joined, terms), fresh_dir(spark, "crm-places"))
 
 
 def clean_crm(spark: SparkSession, tables_dir: str) -> DataFrame:

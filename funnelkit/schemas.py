@@ -127,16 +127,6 @@ REQUEST_CONTEXT_COLUMNS = [
     "user_network",
 ]
 
-# Positional layout of a 37-field delimited form of the ad log: field names in position order 0..36.
-POSITIONAL_LOG_LAYOUT = [
-    "Ad_Log_Id", "Log_Type", "Ads_log_Batch_Id", "Match_Type", "Match_Order", "App_Id", "Source_App_Id",
-    "Campaign_Id", "Strategy_Id", "Creative_Id", "Media_Id", "Ad_Pos_Id", "Is_Match", "Is_Impression", "is_Click",
-    "Is_Home", "Is_Download", "Is_Install", "Log_Timestamp", "Log_Date", "Log_Time", "User_Ip", "Zone_Country",
-    "Zone_Province", "Zone_City", "User_Id", "User_Phone", "User_Agent", "Device_Os", "Device_Brand",
-    "Device_Model", "Device_Language", "Device_Display", "Device_Apps", "Search_Keywords", "Match_Keywords",
-    "User_Apps",
-]
-
 # Positional layout of the tab-separated payment export.
 PAYMENT_LAYOUT = ["order_no", "app_id", "channel", "phone", "email", "amount", "pay_time", "status"]
 

@@ -8,7 +8,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from funnelkit.sources.text import delimited_line, spread_by_key
+from funnelkit.sources.text import delimited_line
 
 
 def write_reports(df: DataFrame, path: str, reports: Mapping[str, Sequence[str]], metrics: Sequence[str]) -> DataFrame:
@@ -45,10 +45,10 @@ def report_lines(df: DataFrame, reports: Mapping[str, Sequence[str]], metrics: S
     return df.where(F.col("report").isNotNull() & (F.length("report") > 0)).select("report", per_report.alias("line"))
 
 
-def write_report_lines(lines: DataFrame, path: str, files_per_report: int = 16) -> None:
+def write_report_lines(lines: DataFrame, path: str) -> None:
     """Write (``report``, ``line``) rows to one folder per report name (``<path>/report=<name>``) as text files.
 
-    Rows are clustered by report and each report is spread over at most ``files_per_report`` tasks, so a large
-    report is not written by a single task.
+    Rows are clustered by report and adaptive execution splits a large report by size, so it is not
+    written by a single task.
     """
-    spread_by_key(lines, "report", files_per_report, "line").write.partitionBy("report").text(path)
+    lines.hint("rebalance", "report").write.partitionBy("report").text(path)

@@ -38,12 +38,13 @@ def read_small_files(spark: SparkSession, path: str, target_bytes: int = 102_400
 
     The file source bins whole small files into one split up to ``spark.sql.files.maxPartitionBytes``; the
     per-file open cost keeps a split from collecting thousands of tiny files. Lines are never split or merged.
-    Split sizes are session settings, read when the scan is planned (per-read options do not change them), so this
-    sets both on the session.
+    Split sizes are session settings, read when the scan is planned (per-read options do not change them), so the scan
+    gets a session of its own and the caller's settings stay as they are.
     """
-    spark.conf.set("spark.sql.files.maxPartitionBytes", str(target_bytes))
-    spark.conf.set("spark.sql.files.openCostInBytes", str(open_cost_bytes))
-    return read_lines(spark, path, with_path=True, recursive=True).withColumnRenamed("value", "line")
+    packing = spark.newSession()
+    packing.conf.set("spark.sql.files.maxPartitionBytes", str(target_bytes))
+    packing.conf.set("spark.sql.files.openCostInBytes", str(open_cost_bytes))
+    return read_lines(packing, path, with_path=True, recursive=True).withColumnRenamed("value", "line")
 
 
 def split_fields(df: DataFrame, col: str, sep: str, layout: Sequence[str] | dict[int, str]) -> DataFrame:
@@ -77,27 +78,17 @@ def write_delimited(df: DataFrame, path: str, sep: str = ",", columns: Sequence[
     df.select(delimited_line(columns or df.columns, sep).alias("value")).write.text(path)
 
 
-def spread_by_key(df: DataFrame, key: str, spread_over: int, salt_of: str) -> DataFrame:
-    """Cluster rows by ``key`` while spreading each key over up to ``spread_over`` tasks.
-
-    The salt is a hash of ``salt_of``, so a key holding a large share of the rows is written by several tasks
-    instead of one, and each task still writes to few folders.
-    """
-    salt = F.pmod(F.xxhash64(F.col(salt_of)), F.lit(spread_over))
-    return df.repartition(F.col(key), salt)
-
-
-def write_by_key(df: DataFrame, key: str, value: str, path: str, files_per_key: int = 16) -> None:
+def write_by_key(df: DataFrame, key: str, value: str, path: str) -> None:
     """Route each row to a folder named after its key (``<path>/_key=<value>``); lines are key, tab, value.
 
-    Each task writes its own files, so keys never collide on a file name; rows are clustered by key and spread
-    over at most ``files_per_key`` tasks per key. Empty or null keys are rejected because the file layout cannot
+    Each task writes its own files, so keys never collide on a file name; rows are clustered by key, and
+    adaptive execution splits a large key by size. Empty or null keys are rejected because the file layout cannot
     name them.
     """
     rows = df.where(F.col(key).isNotNull() & (F.length(F.col(key).cast("string")) > 0))
     lines = rows.select(F.col(key).cast("string").alias("_key"),
                         F.concat_ws("\t", F.col(key).cast("string"), F.col(value).cast("string")).alias("value"))
-    spread_by_key(lines, "_key", files_per_key, "value").write.partitionBy("_key").text(path)
+    lines.hint("rebalance", "_key").write.partitionBy("_key").text(path)
 
 
 def compact_files(df: DataFrame, path: str, n: int, col: str = "line") -> None:

@@ -166,16 +166,15 @@ def test_command_line_runs_the_json_job(spark, sf, scratch):
 
 
 def test_read_delimited_keeps_ragged_rows_visible(spark, scratch):
-    from funnelkit.schemas import POSITIONAL_LOG_LAYOUT
     from funnelkit.sources.text import read_delimited
     path = os.path.join(scratch, "positional")
     # Made-up positional log lines: full width, short, and with quotes that must stay as written.
     full = "\t".join(f"v{i}" for i in range(37))
     short = "id1\t1\t\"b\""
     spark.createDataFrame([(full,), (short,)], "value string").coalesce(1).write.mode("overwrite").text(path)
-    rows = {r["Ad_Log_Id"]: r for r in read_delimited(spark, path, "\t", POSITIONAL_LOG_LAYOUT).collect()}
-    assert rows["v0"]["User_Apps"] == "v36" and rows["v0"]["n_fields"] == 37
-    assert rows["id1"]["Ads_log_Batch_Id"] == '"b"' and rows["id1"]["Match_Type"] is None
+    rows = {r["c0"]: r for r in read_delimited(spark, path, "\t", [f"c{i}" for i in range(37)]).collect()}
+    assert rows["v0"]["c36"] == "v36" and rows["v0"]["n_fields"] == 37
+    assert rows["id1"]["c2"] == '"b"' and rows["id1"]["c3"] is None
     assert rows["id1"]["n_fields"] == 3
 
 
