@@ -57,6 +57,6 @@ def test_crm_job_from_raw_export_files(spark, sf, scratch):
     crm_dir, tag_dir = os.path.join(scratch, "crm-files"), os.path.join(scratch, "tag-files")
     read_table(spark, sf, "crm_lines").select("line").write.mode("overwrite").text(crm_dir)
     read_table(spark, sf, "tag_lines").select("line").write.mode("overwrite").text(tag_dir)
-    out = j.run_crm_tag_join_files(spark, crm_dir, tag_dir, os.path.join(scratch, "crm-joined"))
+    out = j.run_crm_tag_join_files(spark, crm_dir, tag_dir, os.path.join(scratch, "crm-joined"), files=4)
     assert_same_rows(rows_of_spark(out), rows_of_sql(duck(sf), reference_sql("crm_tag_join")))
     assert len([f for f in os.listdir(os.path.join(scratch, "crm-joined")) if f.startswith("part-")]) == 4
