@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from funnelkit.functions import nonblank
 from funnelkit.operators.dedup import earliest_log_rows
 from funnelkit.operators.logs import dedupe_actions, first_referrals, first_requests
+from funnelkit.session import fresh_dir
 
 
 def duplicate_requests(requests: DataFrame) -> DataFrame:
@@ -28,7 +29,7 @@ def repeat_downloaders(requests: DataFrame, actions: DataFrame, user: str | None
     """Users whose requests led to more than one download: count, distinct apps and the '|'-joined app ids.
 
     Downloads are cut to one per request (the earliest), joined to the deduplicated requests, and grouped by the
-    request's user (null is one group). The app list is built from distinct (user, app) pairs, so its size is
+    request's user (null is one group). The app list is built from counts per user and app, so its size is
     bounded by the app catalogue, not by the user's traffic. ``same_app`` keeps only users who downloaded some app
     more than once (fewer distinct apps than downloads).
     """
@@ -37,43 +38,51 @@ def repeat_downloaders(requests: DataFrame, actions: DataFrame, user: str | None
     if user is not None:
         reqs = reqs.where(F.col("user_id") == user)
     joined = downloads.join(reqs, downloads["refer_log_id"] == reqs["log_id"], "inner").select("user_id", "app_id")
-    counts = joined.groupBy("user_id").agg(F.count("*").alias("downloads")).where(F.col("downloads") > 1)
-    apps = (joined.where(F.col("app_id").isNotNull()).distinct().groupBy("user_id")
-            .agg(F.array_sort(F.collect_list("app_id")).alias("_apps")))
-    out = counts.join(apps, counts["user_id"].eqNullSafe(apps["user_id"]), "left").select(
-        counts["user_id"], "downloads",
-        F.coalesce(F.size("_apps"), F.lit(0)).cast("bigint").alias("distinct_apps"),
-        F.coalesce(F.array_join(F.transform("_apps", lambda x: x.cast("string")), "|"), F.lit("")).alias("apps"),
+    per_app = joined.groupBy("user_id", "app_id").agg(F.count("*").alias("n"))
+    per_user = per_app.groupBy("user_id").agg(F.sum("n").alias("downloads"), F.array_sort(F.collect_list("app_id")).alias("_apps"))
+    out = per_user.where(F.col("downloads") > 1).select(
+        "user_id", "downloads", F.size("_apps").cast("bigint").alias("distinct_apps"),
+        F.array_join(F.transform("_apps", lambda x: x.cast("string")), "|").alias("apps"),
     )
     if same_app:
         out = out.where(F.col("distinct_apps") < F.col("downloads"))
     return out
 
 
+def _pair_counts(requests: DataFrame, impressions: DataFrame) -> DataFrame:
+    """Distinct requests, and distinct impressions of non-empty users, per (user, IP) pair."""
+    reqs = first_requests(requests, needed=["user_id", "user_ip"])
+    imps = earliest_log_rows(impressions, ["log_id"], needed=["user_id", "user_ip"], nonnull=["log_id"])
+    count = lambda df, kind: (df.groupBy("user_id", "user_ip").agg(F.count("*").alias("rows"))
+                              .select(F.lit(kind).alias("kind"), "*"))
+    return count(reqs, "request").unionByName(count(imps.where(nonblank("user_id")), "impression"))
+
+
+def _heavy(pairs: DataFrame, request_threshold: int, impression_threshold: int) -> DataFrame:
+    least = F.when(F.col("kind") == "request", request_threshold).otherwise(impression_threshold)
+    return pairs.where(F.col("rows") >= least)
+
+
 def heavy_hitters(requests: DataFrame, impressions: DataFrame, request_threshold: int = 10_000,
                   impression_threshold: int = 5_000) -> DataFrame:
     """(user, IP) pairs with at least ``request_threshold`` distinct requests, or, among non-empty users, at least
     ``impression_threshold`` distinct impressions."""
-    reqs = first_requests(requests, needed=["user_id", "user_ip"])
-    imps = earliest_log_rows(impressions, ["log_id"], needed=["user_id", "user_ip"], nonnull=["log_id"])
-    heavy_req = (reqs.groupBy("user_id", "user_ip").agg(F.count("*").alias("rows"))
-                 .where(F.col("rows") >= request_threshold).select(F.lit("request").alias("kind"), "*"))
-    heavy_imp = (imps.where(nonblank("user_id")).groupBy("user_id", "user_ip").agg(F.count("*").alias("rows"))
-                 .where(F.col("rows") >= impression_threshold).select(F.lit("impression").alias("kind"), "*"))
-    return heavy_req.unionByName(heavy_imp)
+    return _heavy(_pair_counts(requests, impressions), request_threshold, impression_threshold)
 
 
 def heavy_hitters_by_share(requests: DataFrame, impressions: DataFrame, share: float = 0.01) -> DataFrame:
     """``heavy_hitters`` with thresholds set to ``share`` of the day's deduplicated requests and impressions.
 
-    The two totals are one small aggregate read back as numbers; the thresholds are the smallest counts reaching
-    the share (at least 1), so the audit adapts to the size of the day.
+    The counts per pair are staged once as a table. Their two totals are read back as numbers; the thresholds are the
+    smallest counts reaching the share (at least 1), so the audit adapts to the size of the day.
     """
-    reqs = first_requests(requests, needed=["user_id", "user_ip"])
-    imps = earliest_log_rows(impressions, ["log_id"], needed=["user_id", "user_ip"], nonnull=["log_id"])
-    n_req = reqs.count()
-    n_imp = imps.where(nonblank("user_id")).count()
-    return heavy_hitters(requests, impressions, max(1, math.ceil(share * n_req)), max(1, math.ceil(share * n_imp)))
+    spark = requests.sparkSession
+    folder = fresh_dir(spark, "pair-counts")
+    _pair_counts(requests, impressions).write.parquet(folder)
+    pairs = spark.read.parquet(folder)
+    totals = {r["kind"]: r["total"] for r in pairs.groupBy("kind").agg(F.sum("rows").alias("total")).collect()}
+    least = [max(1, math.ceil(share * totals.get(kind, 0))) for kind in ("request", "impression")]
+    return _heavy(pairs, *least)
 
 
 def log_profile(requests: DataFrame, impressions: DataFrame, actions: DataFrame) -> DataFrame:

@@ -34,6 +34,18 @@ def test_low_thresholds_find_heavy_pairs(spark, sf):
     assert all(r["total"] == r["requests"] + r["actions"] >= 20 for r in active)
 
 
+@pytest.mark.parametrize("name, threshold", [("heavy_user_conversions", 5), ("combined_activity", 5)])
+def test_counts_of_active_users_at_a_low_threshold(spark, sf, name, threshold):
+    from funnelkit.operators import audit
+    from funnelkit.plans.common import ad_logs
+    requests, _, actions = ad_logs(spark, sf)
+    sql = reference_sql(name)
+    assert sql.count(">= 10000") == 1
+    expected = rows_of_sql(duck(sf), sql.replace(">= 10000", f">= {threshold}"))
+    assert any(row[-1] for row in expected) and any(row[-2] for row in expected)
+    assert_same_rows(rows_of_spark(getattr(audit, name)(requests, actions, threshold)), expected)
+
+
 def test_preview_rows_are_input_rows(spark, sf):
     out = a.preview_requests(spark, sf).collect()
     assert len(out) == 20
