@@ -110,3 +110,14 @@ def test_approx_users_within_tolerance_on_odd_rows(spark, odd):
 def test_report_time_zone_is_a_parameter(spark, sf):
     sql = reference_sql("report_independent_segment").replace("INTERVAL 8 HOUR", "INTERVAL 0 HOUR")
     assert_same_rows(rows_of_spark(d.report_independent_segment(spark, sf, tz="UTC")), rows_of_sql(duck(sf), sql))
+
+
+def test_each_report_folder_holds_the_rows_of_its_report(spark, sf, scratch):
+    out = f"{scratch}/report-folders"
+    d.run_daily_reports(spark, sf, out)
+    con = duck(sf)
+    con.execute(f"CREATE TABLE reports AS {reference_sql('daily_funnel_reports')}")
+    for name, dims in REPORTS.items():
+        expected = rows_of_sql(con, f"SELECT {', '.join([*dims, *FUNNEL_METRICS])} FROM reports WHERE report = '{name}'")
+        assert expected
+        assert_same_rows(rows_of_spark(spark.read.parquet(f"{out}/{name}")), expected)

@@ -60,3 +60,14 @@ def test_crm_job_from_raw_export_files(spark, sf, scratch):
     out = j.run_crm_tag_join_files(spark, crm_dir, tag_dir, os.path.join(scratch, "crm-joined"), files=4)
     assert_same_rows(rows_of_spark(out), rows_of_sql(duck(sf), reference_sql("crm_tag_join")))
     assert len([f for f in os.listdir(os.path.join(scratch, "crm-joined")) if f.startswith("part-")]) == 4
+
+
+def test_flagged_customers_only(spark):
+    from funnelkit.operators.identity import valid_crm
+    # Made-up export lines: 49 fields with a phone and a flag.
+    line = lambda phone, flag: "\t".join(["c", phone, "", "", "", flag, *[""] * 43])
+    rows = [("f", line("13800000001", "1")), ("f", line("13800000002", "0")), ("f", line('"13800000003"', '"1"')),
+            ("f", line("13800000004", "")), ("f", line("138", "1"))]
+    lines = spark.createDataFrame(rows, "path string, line string")
+    assert {r["phone"] for r in valid_crm(lines, flagged_only=True).collect()} == {"13800000001", "13800000003"}
+    assert valid_crm(lines).count() == 4
