@@ -131,7 +131,8 @@ def train_weights(pages: DataFrame, html: str = "html", rows: int = 300) -> dict
     """Learn from at most ``rows`` self-labelled pages, drawn by a hash of their markup, small pages first."""
     labelled = pages.where(F.col(html).rlike("(?i)<(article|main)\\b"))
     drawn = labelled.orderBy(F.octet_length(html) > 100_000, F.xxhash64(html)).limit(rows).select(html)
-    return learn_weights([r[0] for r in drawn.collect()])
+    # Collecting the drawn rows themselves would send as many from every partition.
+    return learn_weights(drawn.agg(F.collect_list(html)).first()[0])
 
 
 def extract_text(pages: DataFrame, weights: dict[str, float], html: str = "html", to: str = "text") -> DataFrame:
