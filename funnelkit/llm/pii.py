@@ -9,6 +9,8 @@ then find identifiers that have no known form.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
@@ -46,7 +48,7 @@ def formed_spans(text: str) -> list[tuple[str, int, int]]:
         size = len(before) - len(before.rstrip(_LOCAL))
         if size:
             out.append(("email", m.start() - size, m.end()))
-            end = m.end()
+        end = m.end() if size else m.start() + 1
     for m in _IP.finditer(text):
         if all(len(p.lstrip("0")) <= 3 and int(p.lstrip("0") or 0) <= 255 for p in m[0].split(".")):
             out.append(("ip", *m.span()))
@@ -69,11 +71,13 @@ def mentions(text: str, words: int = 2) -> list[dict]:
     seeds = formed_spans(text)
     found = [(k, a, b) for k, a, b in seeds]
     taken, last = sorted((a, b) for _, a, b in seeds), 0
+    starts, reach = [a for a, _ in taken], list(accumulate((b for _, b in taken), max))
     for m in _TELLING.finditer(text):
         start = m.start() - len(_SPACE.split(text[last : m.start()])[-1])
         last = m.end()
         part = text[start : m.end()].rstrip(".,;:!?)\"'")
-        if len(part) >= 4 and not any(a < start + len(part) and start < b for a, b in taken):
+        before = bisect_left(starts, start + len(part))
+        if len(part) >= 4 and not (before and reach[before - 1] > start):
             found.append((None, start, start + len(part)))
     return [{"kind": k, "start": a, "stop": b, "context": _context(text, a, words), "value": text[a:b]} for k, a, b in found]
 

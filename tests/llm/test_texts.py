@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from funnelkit.llm.chat import expand_replies, read_turns, unescape
 from funnelkit.llm.html_text import best_region, extract_text, learn_weights
 from funnelkit.llm.language import fit, identify_language, train
-from funnelkit.llm.pii import formed_spans, personal_data, redact
+from funnelkit.llm.pii import formed_spans, mentions, personal_data, redact
 
 WORDS = {"en": "the and with house water reading morning thing", "de": "und der nicht straße wasser schön morgen über", "fr": "les dans être maison leçon matin après où"}
 
@@ -36,6 +36,13 @@ def test_known_forms():
     assert formed_spans("7" * 50_000) == []
 
 
+def test_a_long_text_full_of_identifiers():
+    # Made-up addresses, every second one without its local part.
+    found = mentions("to ab@mail.example or @mail.example, " * 40_000)
+    assert [m["kind"] for m in found] == ["email"] * 40_000 + [None] * 40_000
+    assert found[40_000]["value"] == "@mail.example"
+
+
 def test_contexts_find_identifiers_without_a_known_form(spark):
     # Made-up contacts: most have a plain address, two hide it.
     rows = [(i, f"please write to user{i}@mail.example today") for i in range(20)]
