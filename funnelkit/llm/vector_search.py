@@ -117,8 +117,11 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, nearest: int = 20, k
     rank = F.row_number().over(Window.partitionBy("v").orderBy("id"))
     points = usable(vectors, key, vector).withColumn("_n", rank).where(F.col("_n") <= nearest + 1).drop("_n")
     points = points.groupBy("v").agg(F.sort_array(F.collect_list("id")).alias("ids")).checkpoint()
-    drawn = points.orderBy(F.xxhash64("v")).limit(sample_rows).select("v").toPandas()["v"]
-    x = np.stack(drawn.to_list()) if len(drawn) else np.zeros((0, 1))
+    # Vectors are distinct here, so a share of their hashes is a share of the rows, and few of them need sorting.
+    share = min(1.0, 2 * sample_rows / max(points.count(), 1))
+    few = points.where(F.pmod(F.xxhash64("v"), F.lit(1 << 40)) <= int(share * (1 << 40)))
+    drawn = few.orderBy(F.xxhash64("v")).limit(sample_rows).select("v").toArrow()["v"].to_pylist()
+    x = np.array(drawn) if drawn else np.zeros((0, 1))
     tree = Tree.fit(x, leaf_rows=max(32, len(x) // 128))
     if tree.leaves > 1:
         calibrate(tree, x, x[:200], nearest + 1, recall)
@@ -146,12 +149,20 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, nearest: int = 20, k
 
 
 def _search(placed: DataFrame, sought: DataFrame, nearest: int, kind: str, salt_rows: int) -> DataFrame:
-    """Compare each query with the blocks of its leaves; leaves of more than ``salt_rows`` vectors are cut into blocks."""
-    placed = placed.checkpoint()
-    blocks = placed.groupBy("leaf").agg(F.ceil(F.count("*") / salt_rows).cast("int").alias("blocks"))
-    parts = placed.join(F.broadcast(blocks), "leaf").withColumn("block", F.pmod(F.hash("v"), F.col("blocks"))).drop("blocks")
-    asked = sought.select("id", "v", F.explode("leaves").alias("leaf")).join(F.broadcast(blocks), "leaf")
-    asked = asked.select("id", "v", "leaf", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"))
+    """Compare each query with the vectors of its leaves.
+
+    Where a leaf holds more than ``salt_rows`` vectors, or is visited by more queries, both sides are cut into blocks and
+    every pair of blocks is compared in a call of its own.
+    """
+    placed, sought = placed.checkpoint(), sought.checkpoint()
+    asked = sought.select("id", "v", F.explode("leaves").alias("leaf"))
+    cuts = lambda rows, name: rows.groupBy("leaf").agg(F.ceil(F.count("*") / salt_rows).cast("int").alias(name))
+    # One row per leaf of the tree, whose size is bounded by its sample.
+    sizes = F.broadcast(cuts(placed, "blocks").join(cuts(asked, "crowds"), "leaf"))
+    every = lambda count: F.explode(F.sequence(F.lit(0), F.col(count) - 1))
+    parts = placed.join(sizes, "leaf").withColumn("block", F.pmod(F.hash("v"), F.col("blocks"))).withColumn("crowd", every("crowds"))
+    asked = asked.join(sizes, "leaf").withColumn("crowd", F.pmod(F.hash("id"), F.col("crowds"))).withColumn("block", every("blocks"))
+    pair = ["leaf", "block", "crowd"]
 
     def compare(left: pa.Table, right: pa.Table) -> pa.Table:
         out: dict[str, list] = {"query_id": [], "vec_id": [], "score": []}
@@ -172,7 +183,7 @@ def _search(placed: DataFrame, sought: DataFrame, nearest: int, kind: str, salt_
                     out["score"] += [-s for s, _ in found]
         return pa.table(out, schema=_arrow(kind))
 
-    found = asked.groupBy("leaf", "block").cogroup(parts.groupBy("leaf", "block")).applyInArrow(
+    found = asked.select("id", "v", *pair).groupBy(*pair).cogroup(parts.select("ids", "v", *pair).groupBy(*pair)).applyInArrow(
         compare, f"query_id {kind}, vec_id {kind}, score double")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     ranked = found.distinct().withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= nearest)
