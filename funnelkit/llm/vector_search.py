@@ -111,12 +111,12 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, nearest: int = 20, k
 
     A query does not find the row with its own key. Ties go to the smaller key. All vectors must have one length; rows
     that cannot be compared (see ``usable``) take no part. Equal vectors are searched once, with their ``nearest`` + 1
-    smallest keys, which is all that can be asked for. The tree comes from at most ``sample_rows`` vectors.
+    smallest keys, which is all that can be asked for. Repeated rows count once. The tree comes from at most ``sample_rows`` vectors.
     """
     spark = vectors.sparkSession
-    rank = F.row_number().over(Window.partitionBy("v").orderBy("id"))
+    rank = F.dense_rank().over(Window.partitionBy("v").orderBy("id"))
     points = usable(vectors, key, vector).withColumn("_n", rank).where(F.col("_n") <= nearest + 1).drop("_n")
-    points = points.groupBy("v").agg(F.sort_array(F.collect_list("id")).alias("ids")).checkpoint()
+    points = points.groupBy("v").agg(F.sort_array(F.collect_set("id")).alias("ids")).checkpoint()
     # Vectors are distinct here, so a share of their hashes is a share of the rows, and few of them need sorting.
     share = min(1.0, 2 * sample_rows / max(points.count(), 1))
     few = points.where(F.pmod(F.xxhash64("v"), F.lit(1 << 40)) <= int(share * (1 << 40)))
@@ -144,7 +144,7 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, nearest: int = 20, k
 
     kind = dict(points.select(F.col("ids")[0].alias("id")).dtypes)["id"]
     placed = points.mapInArrow(place, f"leaf int, v array<double>, ids array<{kind}>")
-    sought = usable(queries, key, vector).mapInArrow(visit, f"id {kind}, v array<double>, leaves array<int>")
+    sought = usable(queries, key, vector).distinct().mapInArrow(visit, f"id {kind}, v array<double>, leaves array<int>")
     return _search(placed, sought, nearest, kind, salt_rows)
 
 
@@ -186,7 +186,7 @@ def _search(placed: DataFrame, sought: DataFrame, nearest: int, kind: str, salt_
     found = asked.select("id", "v", *pair).groupBy(*pair).cogroup(parts.select("ids", "v", *pair).groupBy(*pair)).applyInArrow(
         compare, f"query_id {kind}, vec_id {kind}, score double")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    ranked = found.distinct().withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= nearest)
+    ranked = found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= nearest)
     return ranked.select("query_id", "rank", "vec_id", "score")
 
 

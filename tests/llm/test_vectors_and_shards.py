@@ -35,6 +35,12 @@ def test_few_and_no_vectors(spark):
     assert nearest_vectors(df.limit(0), df.limit(0)).count() == 0
 
 
+def test_repeated_rows_count_once(spark):
+    df = spark.createDataFrame([(1, [1.0, 0.0])] * 30 + [(2, [1.0, 0.0]), (3, [2.0, 1.0]), (3, [2.0, 1.0])], "vec_id long, embedding array<double>")
+    rows = nearest_vectors(df, df.where("vec_id = 3")).orderBy("rank").collect()
+    assert [(r["rank"], r["vec_id"], r["score"]) for r in rows] == [(1, 1, 2.0), (2, 2, 2.0)]
+
+
 def test_shards_have_equal_weight_and_gapless_slots(spark):
     rows = spark.range(4000).select(F.col("id").alias("key"), (F.col("id") % 7 * 10 + 1).alias("size"), F.when(F.col("id") % 3 > 0, 5).alias("same"), F.lit("x").alias("shard"))
     placed = kd_shards(rows, "key", "size", [F.col("same"), F.col("key")], 6).toPandas()
