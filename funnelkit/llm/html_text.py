@@ -2,7 +2,8 @@
 
 A page is a row of words and tags. Words in places that usually hold content score above zero, words elsewhere and tags
 that surround content score below. The weights are learned from pages that label their content themselves, with an
-``article`` or ``main`` element. One linear scan finds the contiguous region with the highest sum.
+``article`` or ``main`` element. One linear scan finds the contiguous region with the highest sum. Scores only choose the
+region: all text in it is kept, except that of menus, asides and other elements that never hold content.
 """
 
 from __future__ import annotations
@@ -28,15 +29,31 @@ _INLINE = frozenset("a abbr b bdi bdo big br cite code data del dfn em font i im
                     "strike strong sub sup time tt u var wbr".split())
 _LABELS = frozenset({"article", "main"})
 #: Parts that are never content, also where they stand inside an article.
-_ASIDE = frozenset("nav aside header footer form button menu dialog".split())
+_ASIDE = frozenset("title nav aside footer button menu dialog".split())
+#: Elements made for running text: their words count as content in places that no labelled page shows.
+_PROSE = frozenset(["", *"p h1 h2 h3 h4 h5 h6 li dt dd blockquote pre td th caption figcaption".split()])
 
 Token = tuple[str, str | None]
 
 
+def _never_content(name: str, around: list[str]) -> bool:
+    """Whether an element inside the blocks ``around`` holds no content.
+
+    A form around the whole page does, and so does the header of an article; the header of the page does not.
+    """
+    if name == "form":
+        return any(b.split(".")[0] in _LABELS for b in around)
+    return name in _ASIDE or name == "header" and (not around or around[-1].split(".")[0] in ("html", "body"))
+
+
 def tokens(html: str) -> list[Token]:
-    """Tags as (name, None) and texts as (place, text), where the place is the innermost open block element."""
+    """Tags as (name, None) and texts as (place, text), where the place is the innermost open block element.
+
+    Of elements that never hold content only the tags are left, unless their end tag is missing.
+    """
     out: list[Token] = []
     open_blocks: list[str] = []
+    begins: list[int] = []
     for m in _TOKEN.finditer(html):
         closing, name, attributes, text = m.group(2, 3, 4, 5)
         if text is not None:
@@ -49,35 +66,37 @@ def tokens(html: str) -> list[Token]:
             if closing:
                 found = next((i for i in range(len(open_blocks) - 1, -1, -1) if open_blocks[i].split(".")[0] == name), None)
                 if found is not None:
-                    del open_blocks[found:]
+                    if _never_content(name, open_blocks[:found]):
+                        del out[begins[found] :]
+                    del open_blocks[found:], begins[found:]
                 out.append((f"</{name}>", None))
             else:
                 marked = _CLASS.search(attributes or "")
-                name = f"{name}.{marked[1].lower()}" if marked else name
-                if open_blocks and open_blocks[-1] == name == "p":
-                    open_blocks.pop()
-                if name not in ("meta", "link", "hr", "input", "base", "col"):
-                    open_blocks.append(name)
+                if open_blocks and open_blocks[-1].split(".")[0] == name == "p":
+                    del open_blocks[-1], begins[-1]
                 out.append((f"<{name}>", None))
+                if name not in ("meta", "link", "hr", "input", "base", "col"):
+                    open_blocks.append(f"{name}.{marked[1].lower()}" if marked else name)
+                    begins.append(len(out))
     return out
 
 
 def labelled_region(row: list[Token]) -> tuple[int, int] | None:
     """The tokens inside the page's own ``article`` or ``main`` element, or nothing if it has none or several."""
-    starts = [i for i, (t, x) in enumerate(row) if x is None and t[1:-1].split(".")[0] in _LABELS]
+    starts = [i for i, (t, x) in enumerate(row) if x is None and t[1:-1] in _LABELS]
     if len(starts) != 1:
         return None
-    name = row[starts[0]][0][1:-1].split(".")[0]
+    name = row[starts[0]][0][1:-1]
     ends = (i for i in range(starts[0] + 1, len(row)) if row[i][1] is None and (
-        row[i][0] == f"</{name}>" or row[i][0][1:-1].split(".")[0] in _ASIDE))
+        row[i][0] == f"</{name}>" or row[i][0][1:-1] in _ASIDE | {"header", "form"}))
     return starts[0] + 1, next(ends, len(row))
 
 
 def learn_weights(pages: list[str], smoothing: float = 0.5) -> dict[str, float]:
     """Log-odds of lying inside the labelled region for tags and for words by place.
 
-    A block tag that never lies inside weighs as much as a page of words, so that no region reaches across it; other tags
-    weigh little.
+    The tags of the label itself weigh as much as a page of words, so that no region reaches across them; other tags weigh
+    little.
     """
     inside, outside = Counter(), Counter()
     for page in pages:
@@ -90,7 +109,7 @@ def learn_weights(pages: list[str], smoothing: float = 0.5) -> dict[str, float]:
     weights = {}
     for kind in {*inside, *outside}:
         odds = log((inside[kind] + smoothing) / (outside[kind] + smoothing))
-        barrier = not inside[kind] and kind != "<>"
+        barrier = not inside[kind] and kind.strip("</>") in _LABELS
         weights[kind] = odds if kind[:1] != "<" else min(odds, 0.0) * (1000 if barrier else 0.1)
     return weights
 
@@ -107,17 +126,29 @@ def best_region(scores: list[float]) -> tuple[int, int]:
     return found
 
 
+def word_weight(place: str, weights: dict[str, float]) -> float:
+    """The weight of a place, else of its element without the class, else 1 for elements of running text.
+
+    Words in other unknown places weigh so little that only long texts outweigh the tags around them.
+    """
+    plain = place.split(".")[0]
+    return weights.get(place, weights.get(plain, 1.0 if plain in _PROSE else 0.05))
+
+
 def main_text(html: str | None, weights: dict[str, float]) -> str:
-    """The blocks of the best region, one per line, with references decoded and white space collapsed."""
+    """The blocks of the best region, one per line, with references decoded and white space collapsed.
+
+    If the region lies in the page's own ``article`` or ``main`` element, all of that element is taken.
+    """
     row = tokens(html or "")
-    word = weights.get("p", 1.0)
-    scores = [weights.get(k, -0.1) if x is None else weights.get(k, word if k in ("", "p") else -word / 4) * len(x.split()) for k, x in row]
-    start, end = best_region(scores)
+    start, end = best_region([weights.get(k, -0.1) if x is None else word_weight(k, weights) * len(x.split()) for k, x in row])
+    own = labelled_region(row)
+    if own and start < own[1] and own[0] < end:
+        start, end = min(start, own[0]), max(end, own[1])
     blocks, parts = [], []
-    for (kind, text), score in zip(row[start:end], scores[start:end]):
+    for kind, text in row[start:end]:
         if text is not None:
-            if score >= 0:
-                parts.append(text)
+            parts.append(text)
         elif kind == "<br>":
             parts.append(" ")
         elif kind != "<>":

@@ -5,7 +5,7 @@ import random
 from pyspark.sql import functions as F
 
 from funnelkit.llm.chat import expand_replies, read_turns, unescape
-from funnelkit.llm.html_text import best_region, extract_text, learn_weights
+from funnelkit.llm.html_text import best_region, extract_text, learn_weights, main_text
 from funnelkit.llm.language import fit, identify_language, train
 from funnelkit.llm.pii import formed_spans, mentions, personal_data, redact
 
@@ -68,6 +68,16 @@ def test_main_text_with_references_breaks_and_unclosed_tags(spark):
     assert dict(out.select("id", "text").collect()) == {1: "A & B\none two three\nfour", 2: "", 3: ""}
 
 
+def test_all_text_of_the_region_is_kept_whatever_the_sample_shows():
+    weights = learn_weights([PAGE.format("<div class=menu><ul><li>many menu words</ul></div><article><h1>Head</h1><p>Some words of text</p></article>")] * 5)
+    body = ("<p class='lead'>lead</p><h2>part</h2><p>one</p><ul><li>first<li>second</ul><p>two</p><blockquote>quote</blockquote>"
+            "<pre>code</pre><table><tr><td>cell</td></tr></table>{}")
+    lines = "lead part one first second two quote code cell".split()
+    assert main_text(PAGE.format(f"<article>{body.format('<ul><li>last</ul>')}</article>"), weights).split() == [*lines, "last"]
+    assert main_text(PAGE.format(f"<form><div>{body.format('')}</div></form>"), {"p": 5.0}).split() == lines
+    assert main_text(PAGE.format(f"<div class=story>{'long text ' * 50}</div>"), weights).split() == ["long", "text"] * 50
+
+
 def test_best_region_matches_brute_force():
     rng = random.Random(2)
     for _ in range(200):
