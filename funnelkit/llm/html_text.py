@@ -87,8 +87,7 @@ def labelled_region(row: list[Token]) -> tuple[int, int] | None:
     if len(starts) != 1:
         return None
     name = row[starts[0]][0][1:-1]
-    ends = (i for i in range(starts[0] + 1, len(row)) if row[i][1] is None and (
-        row[i][0] == f"</{name}>" or row[i][0][1:-1] in _ASIDE | {"header", "form"}))
+    ends = (i for i in range(starts[0] + 1, len(row)) if row[i] == (f"</{name}>", None))
     return starts[0] + 1, next(ends, len(row))
 
 

@@ -78,6 +78,13 @@ def test_all_text_of_the_region_is_kept_whatever_the_sample_shows():
     assert main_text(PAGE.format(f"<div class=story>{'long text ' * 50}</div>"), weights).split() == ["long", "text"] * 50
 
 
+def test_labels_reach_past_headers_and_asides_in_the_article():
+    page = PAGE.format("<article><header><h1>Head</h1></header><p>one two</p><aside><p>skip</p></aside><p>three</p></article><div class=ad>buy</div>")
+    weights = learn_weights([page] * 5)
+    assert weights["p"] > 0 > weights["div.ad"]
+    assert main_text(page, weights) == "Head\none two\nthree"
+
+
 def test_best_region_matches_brute_force():
     rng = random.Random(2)
     for _ in range(200):
