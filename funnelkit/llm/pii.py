@@ -24,8 +24,10 @@ _DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 _IP = re.compile(r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-_TELLING = re.compile(r"[0-9@]\S*")
+#: A word from its first digit or @ on; a word that begins with a number goes on over further groups of digits.
+_TELLING = re.compile(r"""(?<![^\s("'\[+])[0-9]++(?:\)?(?: ?[/-] ?|[ .])?\(?[0-9]++)*+\S*|[0-9@]\S*""")
 _SPACE = re.compile(r"\s")
+_WORD = re.compile(r"\S+")
 _MENTIONS = "array<struct<kind:string,start:int,stop:int,context:string,value:string>>"
 _MENTION_TYPE = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("stop", pa.int32()),
                                     ("context", pa.string()), ("value", pa.string())]))
@@ -65,20 +67,32 @@ def _context(text: str, start: int, words: int) -> str:
 
 
 def mentions(text: str, words: int = 2) -> list[dict]:
-    """Seeds, and as mentions without a kind all other words that hold a digit or an @."""
+    """Seeds, and as mentions without a kind all other words that hold a digit or an @.
+
+    Numbers written in groups are one mention. Their later groups are also mentions of their own, as the first group may
+    belong to the words before them.
+    """
     if not _TELLING.search(text):
         return []
     seeds = formed_spans(text)
-    found = [(k, a, b) for k, a, b in seeds]
+    others: list[tuple[int, int]] = []
     taken, last = sorted((a, b) for _, a, b in seeds), 0
     starts, reach = [a for a, _ in taken], list(accumulate((b for _, b in taken), max))
     for m in _TELLING.finditer(text):
         start = m.start() - len(_SPACE.split(text[last : m.start()])[-1])
-        last = m.end()
-        part = text[start : m.end()].rstrip(".,;:!?)\"'")
-        before = bisect_left(starts, start + len(part))
-        if len(part) >= 4 and not (before and reach[before - 1] > start):
-            found.append((None, start, start + len(part)))
+        last, run = m.end(), None
+        for word in _WORD.finditer(text, start, last):
+            before = bisect_left(starts, word.end())
+            if before and reach[before - 1] > word.start():
+                run = None
+            elif run is None:
+                run = len(others)
+                others.append(word.span())
+            else:
+                others[run] = (others[run][0], word.end())
+                others.append(word.span())
+    ends = ((a, a + len(text[a:b].rstrip(".,;:!?)\"'"))) for a, b in others)
+    found = seeds + [(None, a, b) for a, b in ends if b - a >= 4]
     return [{"kind": k, "start": a, "stop": b, "context": _context(text, a, words), "value": text[a:b]} for k, a, b in found]
 
 

@@ -58,6 +58,17 @@ def test_contexts_find_identifiers_without_a_known_form(spark):
     assert personal_data(docs.limit(0)).count() == 0
 
 
+def test_numbers_in_groups_are_found_whole(spark):
+    # Made-up numbers: those with a country code teach the context, the others are written in groups.
+    numbers = ["0171 2345678", "030 1234567", "(030) 123-4567", "0171 / 234 56 78"]
+    rows = [(i, f"please call +49 171 23456{i:02}, thanks") for i in range(40)] + [(40 + i, f"please call {n}, thanks") for i, n in enumerate(numbers)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = docs.join(personal_data(docs), "doc_id").select(redact(docs["text"], F.concat("formed", "learned")))
+    assert {r[0] for r in found.collect()} == {"please call [PHONE], thanks"}
+    values = [m["value"] for m in mentions("at 0171 2345678 10.0.0.1 5 77. 12 user20 45678") if not m["kind"]]
+    assert values == ["0171 2345678", "2345678", "5 77", "user20", "45678"]
+
+
 PAGE = "<html><head><title>T</title></head><body><nav><ul><li><a>Home</a></li></ul></nav>{}<footer>&copy; us all here</footer></body></html>"
 
 
