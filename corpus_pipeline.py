@@ -18,9 +18,13 @@ from funnelkit.session import fresh_dir, read_table
 
 
 def known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without any letters, which have no language; fill in languages that are missing."""
-    found = identify_language(docs, train(docs), to="_found").where(F.col("_found.lang") != UNKNOWN)
-    return found.withColumn("lang", F.coalesce("lang", F.col("_found.lang"))).drop("_found")
+    """Drop documents without any letters, which have no language; fill in languages that are missing.
+
+    If no document names its language, there is nothing to learn from and languages stay null.
+    """
+    found = identify_language(docs, train(docs), to="_found").withColumn("_found", F.nullif(F.col("_found.lang"), F.lit(UNKNOWN)))
+    kept = found.where(F.col("_found").isNotNull() | F.col("text").rlike(r"\p{L}"))
+    return kept.withColumn("lang", F.coalesce("lang", "_found")).drop("_found")
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -4,6 +4,7 @@ import random
 
 from pyspark.sql import functions as F
 
+from corpus_pipeline import known_languages
 from funnelkit.llm.chat import expand_replies, read_turns, unescape
 from funnelkit.llm.html_text import best_region, extract_text, learn_weights, main_text
 from funnelkit.llm.language import fit, identify_language, train
@@ -29,6 +30,11 @@ def test_nothing_to_learn_from(spark):
     assert {r[0] for r in identify_language(df, train(df)).select("language.lang").collect()} == {"und"}
 
 
+def test_documents_without_any_known_language_are_kept(spark):
+    docs = spark.createDataFrame([(1, "hallo", None), (2, "12 ?", None), (3, None, None), (4, "", None)], "doc_id long, text string, lang string")
+    assert [tuple(r) for r in known_languages(spark, docs, "").collect()] == [(1, "hallo", None)]
+
+
 def test_known_forms():
     text = "a@@b.co @x.org@y.net 300.1.1.1 1.2.3.4.5 card 4111 1111 1111 1111 +1 (202) 555-0100 +12"  # made up
     assert [(k, text[a:b]) for k, a, b in formed_spans(text)] == [
