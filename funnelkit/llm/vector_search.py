@@ -33,6 +33,8 @@ class Tree:
     children: list[list[int]] = field(default_factory=list)
     leaves: int = 0
     visits: int = 1
+    #: Vectors in each leaf.
+    held: dict[int, int] = field(default_factory=dict)
 
     @classmethod
     def fit(cls, x: np.ndarray, leaf_rows: int, branches: int = 8, seed: int = 7) -> Tree:
@@ -70,15 +72,16 @@ class Tree:
                     waiting.append((child, mine))
         return out
 
-    def best_leaves(self, query: np.ndarray, visits: int) -> list[int]:
-        """The first ``visits`` leaves in the order of the priority queue."""
+    def best_leaves(self, query: np.ndarray, visits: int, least: int = 0) -> list[int]:
+        """The first ``visits`` leaves in the order of the priority queue, and more until they hold ``least`` vectors."""
         if not self.centres:
             return [-1]
-        queue, found = [(0.0, 0)], []
-        while queue and len(found) < visits:
+        queue, found, held = [(0.0, 0)], [], 0
+        while queue and (len(found) < visits or held < least):
             _, node = heapq.heappop(queue)
             if node < 0:
                 found.append(node)
+                held += self.held.get(node, 0)
             else:
                 for score, child in zip(self.centres[node] @ query, self.children[node]):
                     heapq.heappush(queue, (-float(score), child))
@@ -139,11 +142,13 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, nearest: int = 20, k
     def visit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
             if len(b):
-                found = [shared.value.best_leaves(q, shared.value.visits) for q in dense(b.column("v"))]
+                found = [counted.value.best_leaves(q, counted.value.visits, nearest + 1) for q in dense(b.column("v"))]
                 yield pa.RecordBatch.from_arrays([b.column("id"), b.column("v"), pa.array(found, pa.list_(pa.int32()))], ["id", "v", "leaves"])
 
     kind = dict(points.select(F.col("ids")[0].alias("id")).dtypes)["id"]
-    placed = points.mapInArrow(place, f"leaf int, v array<double>, ids array<{kind}>")
+    placed = points.mapInArrow(place, f"leaf int, v array<double>, ids array<{kind}>").checkpoint()
+    tree.held = dict(map(tuple, placed.groupBy("leaf").count().collect()))
+    counted = spark.sparkContext.broadcast(tree)
     sought = usable(queries, key, vector).distinct().mapInArrow(visit, f"id {kind}, v array<double>, leaves array<int>")
     return _search(placed, sought, nearest, kind, salt_rows)
 
@@ -154,7 +159,7 @@ def _search(placed: DataFrame, sought: DataFrame, nearest: int, kind: str, salt_
     Where a leaf holds more than ``salt_rows`` vectors, or is visited by more queries, both sides are cut into blocks and
     every pair of blocks is compared in a call of its own.
     """
-    placed, sought = placed.checkpoint(), sought.checkpoint()
+    sought = sought.checkpoint()
     asked = sought.select("id", "v", F.explode("leaves").alias("leaf"))
     cuts = lambda rows, name: rows.groupBy("leaf").agg(F.ceil(F.count("*") / salt_rows).cast("int").alias(name))
     # One row per leaf of the tree, whose size is bounded by its sample.

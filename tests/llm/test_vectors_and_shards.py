@@ -3,6 +3,7 @@
 import numpy as np
 from pyspark.sql import functions as F
 
+from funnelkit.llm import vector_search
 from funnelkit.llm.sharding import kd_shards
 from funnelkit.llm.vector_search import nearest_vectors
 
@@ -28,6 +29,14 @@ def test_neighbours_reach_the_wanted_recall_with_exact_scores(spark):
     assert hits >= 0.9 * 1500
 
 
+def test_small_leaves_do_not_shorten_the_result(spark, monkeypatch):
+    monkeypatch.setattr(vector_search, "calibrate", lambda *_: None)  # one leaf a query, of at most 32 vectors
+    rows = [(i, v.tolist()) for i, v in enumerate(np.random.default_rng(5).normal(size=(300, 4)))]
+    df = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    found = nearest_vectors(df, df.where("vec_id < 20"), nearest=40).groupBy("query_id").count().collect()
+    assert [r["count"] for r in found] == [40] * 20
+
+
 def test_few_and_no_vectors(spark):
     df = spark.createDataFrame([(1, [1.0, 0.0]), (2, [1.0, 0.0]), (3, [0.0, 1.0])], "vec_id long, embedding array<double>")
     rows = nearest_vectors(df, df.where("vec_id = 1")).orderBy("rank").collect()
