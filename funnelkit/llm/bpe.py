@@ -10,11 +10,13 @@ from __future__ import annotations
 import codecs
 import re
 from array import array
+from sys import getsizeof
 
 import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from funnelkit.llm.batches import column_function
 from funnelkit.llm.byte_vocab import SPLIT, ByteVocab
@@ -71,21 +73,28 @@ def merge(vocab: ByteVocab, piece: bytes) -> list[int]:
 
 
 class Codec:
-    """Encoder and decoder of one vocabulary, keeping the tokens of recent short words (a bounded number)."""
+    """Encoder and decoder of one vocabulary, keeping the tokens of recent short words in a bounded number of bytes."""
 
-    def __init__(self, vocab: ByteVocab, chunk_bytes: int = 1024, kept_words: int = 600_000) -> None:
-        self.vocab, self.chunk, self.limit = vocab, chunk_bytes, kept_words
+    def __init__(self, vocab: ByteVocab, chunk_bytes: int = 1024, kept_bytes: int = 32 << 20) -> None:
+        self.vocab, self.chunk, self.limit = vocab, chunk_bytes, kept_bytes
         self.known: dict[str, bytes] = {}
+        self.held = 0
         self.findall = regex.compile(SPLIT).findall
 
     def __reduce__(self):
         return Codec, (self.vocab, self.chunk, self.limit)
 
+    def _keep(self, word: str, packed: bytes) -> None:
+        if len(word) <= 32:
+            # A place in the table takes about 100 bytes beside the word and its tokens.
+            self.held += getsizeof(word) + getsizeof(packed) + 100
+            if self.held > self.limit:
+                self.known.clear()
+                self.held = 0
+            self.known[word] = packed
+
     def _piece(self, piece: str) -> list[int]:
-        data = piece.encode()
-        if len(data) <= self.chunk:
-            return merge(self.vocab, data)
-        machine = Transducer(self.vocab)
+        data, machine = piece.encode(), Transducer(self.vocab)
         ids = [x for i in range(0, len(data), self.chunk) for x in machine.feed(data[i : i + self.chunk])]
         return ids + machine.finish()
 
@@ -96,13 +105,10 @@ class Codec:
             packed = known.get(piece)
             if packed is None:
                 packed = array("i", self._piece(piece)).tobytes()
-                if len(piece) <= 32:
-                    if len(known) >= self.limit:
-                        known.clear()
-                    known[piece] = packed
+                self._keep(piece, packed)
             ids += packed
-        if len(word) <= 32:
-            known[word] = ids
+        if word not in known:
+            self._keep(word, ids)
         return ids
 
     def encode(self, text: str) -> np.ndarray:
@@ -161,3 +167,17 @@ def decode_ids(df: DataFrame, vocab_file: str, ids: str = "token_ids", text: str
     return df.withColumn(text, column_function(decode, "string", df[ids]))
 
 
+def round_trip(df: DataFrame, vocab_file: str, text: str = "text", ids: str = "token_ids", back: str = "decoded") -> DataFrame:
+    """Add the token ids of ``text`` and the text that they decode to (replacing columns of these names).
+
+    The same as ``encode_text`` and then ``decode_ids``, but in one function, so that each core holds the vocabulary once.
+    """
+    codec = df.sparkSession.sparkContext.broadcast(Codec(ByteVocab.read(df.sparkSession, vocab_file)))
+
+    def both(texts: pa.Array) -> pa.Array:
+        encoded = [codec.value.encode(t or "") for t in texts.to_pylist()]
+        decoded = pa.array(map(codec.value.decode, encoded), pa.string())
+        return pa.StructArray.from_arrays([_lists(encoded), decoded], ["ids", "back"])
+
+    found = df.withColumn("_coded", column_function(both, "ids array<int>, back string", df[text]))
+    return found.withColumns({ids: F.col("_coded.ids"), back: F.col("_coded.back")}).drop("_coded")

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from funnelkit.llm.bpe import decode_ids, encode_text
+from funnelkit.llm.bpe import round_trip
 from funnelkit.llm.chat import read_turns, unescape
 from funnelkit.llm.decontamination import find_overlaps, words_hit
 from funnelkit.llm.html_text import extract_text, train_weights
@@ -38,8 +38,7 @@ def token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def token_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Encode every document and decode it again: the number of tokens and digests of ids and decoded text."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
-    ids = encode_text(docs, vocab_file()).select("doc_id", "token_ids")
-    return decode_ids(ids, vocab_file()).select(
+    return round_trip(docs, vocab_file()).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(F.concat_ws(",", F.col("token_ids").cast("array<string>")), 256).alias("ids_sha256"),

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from funnelkit.llm.bpe import Codec, Transducer, decode_ids, encode_text, merge
+from funnelkit.llm.bpe import Codec, Transducer, decode_ids, encode_text, merge, round_trip
 from funnelkit.llm.byte_vocab import ByteVocab
 from funnelkit.llm.token_counts import TokenCounter, count_tokens
 
@@ -63,3 +63,18 @@ def test_columns_for_null_and_empty_texts_and_clashing_names(spark):
     rows = {r["id"]: r for r in count_tokens(decode_ids(ids, FILE), FILE).collect()}
     assert [(len(rows[i]["token_ids"]), rows[i]["decoded"], rows[i]["n_tokens"]) for i in (1, 2, 3)] == [(0, "", 0), (0, "", 0), (2, "the end", 2)]
     assert encode_text(df.limit(0), FILE).count() == 0
+
+
+def test_round_trip_equals_encoding_and_decoding(spark, library):
+    df = spark.createDataFrame([(i, t, "x") for i, t in enumerate([*made_up_texts(), None])], "id int, text string, decoded string")
+    rows = round_trip(df, FILE).orderBy("id").collect()
+    for r in rows:
+        assert r["token_ids"] == library.encode(r["text"] or "", add_special_tokens=False).ids
+        assert r["decoded"] == (r["text"] or "")
+    assert round_trip(df.limit(0), FILE).count() == 0
+
+
+def test_kept_words_stay_within_their_bytes(vocab, library):
+    codec, text = Codec(vocab, kept_bytes=20_000), " ".join(f"word{i} und{i}" for i in range(3000))
+    assert codec.encode(text).tolist() == library.encode(text, add_special_tokens=False).ids
+    assert len(codec.known) < 200
