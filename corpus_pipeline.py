@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from funnelkit.llm.bpe import decode_ids, encode_text
+from funnelkit.llm.bpe import round_trip
 from funnelkit.llm.decontamination import remove_contaminated
 from funnelkit.llm.language import UNKNOWN, identify_language, train
 from funnelkit.llm.ngram_join import keep_one_of_each
@@ -46,9 +46,8 @@ def without_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of each document, and whether they decode to its text."""
-    ids = encode_text(docs.select("doc_id", "lang", "source", "text"), vocab_file())
-    back = decode_ids(ids, vocab_file(), text="_back")
-    return back.select("doc_id", "lang", "source", "token_ids", F.size("token_ids").alias("n_tokens"), (F.col("_back") == F.col("text")).alias("intact"))
+    coded = round_trip(docs.select("doc_id", "lang", "source", "text"), vocab_file(), back="_back")
+    return coded.select("doc_id", "lang", "source", "token_ids", F.size("token_ids").alias("n_tokens"), (F.col("_back") == F.col("text")).alias("intact"))
 
 
 STAGES = [
