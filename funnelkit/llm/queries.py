@@ -9,11 +9,13 @@ from pyspark.sql import functions as F
 
 from funnelkit.llm.bpe import round_trip
 from funnelkit.llm.chat import read_turns, unescape
+from funnelkit.llm.cover_tree import near_duplicates
 from funnelkit.llm.decontamination import find_overlaps, words_hit
 from funnelkit.llm.html_text import extract_text, train_weights
 from funnelkit.llm.language import identify_language, in_test_fold, train
 from funnelkit.llm.ngram_join import similar_texts
 from funnelkit.llm.pii import KINDS, personal_data
+from funnelkit.llm.prefix_trie import joined_digests, prefix_trie
 from funnelkit.llm.sharding import kd_shards
 from funnelkit.llm.token_counts import count_tokens
 from funnelkit.llm.vector_search import nearest_vectors
@@ -90,6 +92,17 @@ def digest_examples(examples: DataFrame) -> DataFrame:
                       F.length("loss").cast("long").alias("loss_chars"), F.sha2("loss", 256).alias("loss_sha256"), "formatted_chars")
 
 
+def trie_nodes(talks: DataFrame) -> DataFrame:
+    """All shared beginnings of conversations (see ``ordered_turns``), with a digest of the conversations that end there."""
+    nodes, members = prefix_trie(talks)
+    ended = joined_digests(members, "ends", "conv_id").withColumnRenamed("ends", "_ends")
+    nothing = F.sha2(F.lit(""), 256)
+    key = F.coalesce("ends", F.concat_ws(" ", F.lit("no end at the node"), "conv", "depth").cast("binary"))
+    return nodes.join(ended, key == F.col("_ends"), "left").select(
+        F.col("conv").alias("conv_id"), F.col("depth").cast("long").alias("depth"), F.col("parent").alias("parent_conv_id"),
+        "n_convs", "n_children", "n_leaves", F.col("saved_chars").alias("saved_tokens"), F.coalesce("sha256", nothing).alias("ends_sha256"))
+
+
 def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The main text of every web page."""
     pages = read_table(spark, tables_dir, "pages").select("page_id", "url", "html")
@@ -103,6 +116,12 @@ def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return nearest_vectors(vectors, vectors.where(F.col("vec_id") % 20 == 0))
 
 
+def near_duplicate_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The group of near duplicates (same label, cosine of 0.98 or more) of every embedding, and which one of it to keep."""
+    found = near_duplicates(read_table(spark, tables_dir, "embeddings").select("vec_id", "embedding", "label"))
+    return found.withColumn("kept", F.col("vec_id") == F.col("component_id"))
+
+
 def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The group of near copies that every document belongs to: at least 80% of five-word shingles in common."""
     return similar_texts(read_table(spark, tables_dir, "documents").select("doc_id", "text"))
