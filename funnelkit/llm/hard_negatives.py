@@ -60,7 +60,10 @@ class Curve:
 
 
 def _in_blocks(rows: DataFrame, curve, block_rows: int, name: str) -> DataFrame:
-    """Rows along the curve, written as Parquet, with the number of their block as column ``name``."""
+    """Rows along the curve, written as Parquet, with the number of their block as column ``name``.
+
+    Blocks are full whatever the number of partitions, because a partition counts on from the one before.
+    """
 
     def along(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
@@ -68,18 +71,23 @@ def _in_blocks(rows: DataFrame, curve, block_rows: int, name: str) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([*b.columns, pa.array(curve.value(dense(b.column("v"))))], [*b.schema.names, "curve"])
 
     def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen, first = 0, TaskContext.get().partitionId() << 32
+        seen, part = 0, TaskContext.get().partitionId()
         for b in batches:
-            blocks = first + np.arange(seen, seen + len(b)) // block_rows
+            numbers = [pa.array(np.full(len(b), part, np.int32)), pa.array(np.arange(seen, seen + len(b)))]
             seen += len(b)
-            yield pa.RecordBatch.from_arrays([*b.columns[:-1], pa.array(blocks)], [*b.schema.names[:-1], name])
+            yield pa.RecordBatch.from_arrays([*b.columns[:-1], *numbers], [*b.schema.names[:-1], "_part", "_row"])
 
     schema = ", ".join(f"{column} {kind}" for column, kind in rows.dtypes)
     # Keys split places on the curve that many rows share.
     placed = rows.mapInArrow(along, f"{schema}, curve bigint").repartitionByRange("curve", "id").sortWithinPartitions("curve", "id")
     path = fresh_dir(rows.sparkSession, f"{name}s")
-    placed.mapInArrow(number, f"{schema}, {name} bigint").write.parquet(path)
-    return rows.sparkSession.read.parquet(path)
+    placed.mapInArrow(number, f"{schema}, _part int, _row bigint").write.parquet(path)
+    written = rows.sparkSession.read.parquet(path)
+    before = F.sum("n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1))
+    # One row for each partition that was written.
+    parts = written.groupBy("_part").agg(F.count("*").alias("n")).select("_part", F.coalesce(before, F.lit(0)).alias("_before"))
+    block = F.floor((F.col("_row") + F.col("_before")) / block_rows).alias(name)
+    return written.join(F.broadcast(parts), "_part").select(*rows.columns, block)
 
 
 def zone_maps(blocks: DataFrame) -> DataFrame:

@@ -47,13 +47,13 @@ def test_negatives_equal_brute_force(spark, block_rows, sample_rows, spread):
     assert len(found) == len(expected) > 100 and set(map(tuple, found)) == expected
 
 
-def test_blocks_out_of_reach_are_not_read(spark):
+def test_blocks_are_full_and_their_zones_narrow(spark):
     from funnelkit.llm import hard_negatives as module
     rows = [(i, [i // 100 * 1000 + i % 7, 1], i % 2) for i in range(1000)]
     df = spark.createDataFrame(rows, "id long, v array<int>, label int")
     curve = spark.sparkContext.broadcast(module.Curve(np.array([v for _, v, _ in rows])))
     blocks = module._in_blocks(df, curve, 50, "block")
-    assert blocks.groupBy("block").count().agg({"count": "max"}).first()[0] <= 50
+    assert sorted(map(tuple, blocks.groupBy("block").count().collect())) == [(i, 50) for i in range(20)]
     zones = {(tuple(r["least"]), tuple(r["most"])) for r in module.zone_maps(blocks).collect()}
     assert all(high[0] - low[0] <= 1006 for low, high in zones)
 
