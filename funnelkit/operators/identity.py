@@ -8,11 +8,13 @@ Every set comparison is a join to a distinct key set (each key once on the membe
 from __future__ import annotations
 
 from collections.abc import Sequence
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from funnelkit.functions import sha256_hex, split_drop_trailing, split_keep, strip_phone_prefix
+from funnelkit.operators.components import connected_components
 from funnelkit.schemas import CRM_PHONE, CRM_WIDTH, PHONE_LENGTH, TAG_PHONE, TAG_WIDTH
 
 # ---- CRM and tag exports ------------------------------------------------------------------------------------------
@@ -220,3 +222,47 @@ def cross_file_duplicates(lines: DataFrame, positions: Sequence[int] = (0, 1, 2,
 def distinct_keys(lines: DataFrame, positions: Sequence[int] = (0, 1, 2), min_fields: int = 3) -> DataFrame:
     """Distinct values of selected payment fields joined by ',' across all input files."""
     return payment_fields(lines, min_fields).select(joined_key("fields", positions).alias("key")).distinct()
+
+
+# ---- Unified customers --------------------------------------------------------------------------------------------
+
+
+def _raw_identifiers(fields: Column, phone_at: int, email_at: int) -> tuple[Column, Column]:
+    """Hashed phone and email of a line that holds them as text; null where a value is empty or no phone."""
+    phone = strip_phone_prefix(F.get(fields, phone_at))
+    # Only A-Z change, so that other alphabets keep the spelling that their hashes were made from.
+    email = F.translate(F.get(fields, email_at), ascii_uppercase, ascii_lowercase)
+    return (F.when(F.length(phone) == PHONE_LENGTH, F.concat(F.lit("p"), sha256_hex(phone))),
+            F.when(F.length(email) > 0, F.concat(F.lit("e"), sha256_hex(email))))
+
+
+def line_identifiers(crm_lines: DataFrame, payment_lines: DataFrame, member_lines: DataFrame) -> DataFrame:
+    """The distinct (``source``, ``phone``, ``email``) of all lines, as ``p`` or ``e`` and a SHA-256 hash.
+
+    Members come with hashes; CRM and payment values are normalized and hashed. Lines without either are left out.
+    """
+    def of(lines: DataFrame, source: str, line: Column, width: Column, identifiers: tuple[Column, Column]) -> DataFrame:
+        rows = lines.select(split_keep(line, "\t").alias("f")).where(width)
+        return rows.select(F.lit(source).alias("source"), identifiers[0].alias("phone"), identifiers[1].alias("email"))
+
+    hashed = lambda i, kind: F.when(F.length(F.get("f", i)) > 0, F.concat(F.lit(kind), F.get("f", i)))
+    size, fields = F.size("f"), F.col("f")
+    rows = of(crm_lines, "crm", _unquoted(), size == CRM_WIDTH, _raw_identifiers(fields, CRM_PHONE, 6))
+    rows = rows.union(of(payment_lines, "payments", F.col("line"), size >= 5, _raw_identifiers(fields, 3, 4)))
+    rows = rows.union(of(member_lines, "members", _unquoted(), size >= 2, (hashed(0, "p"), hashed(1, "e"))))
+    return rows.where(F.coalesce("phone", "email").isNotNull()).distinct()
+
+
+def unified_customers(crm_lines: DataFrame, payment_lines: DataFrame, member_lines: DataFrame) -> DataFrame:
+    """Every phone and email with the person it belongs to, and the sources that know it.
+
+    Identifiers on one line belong to one person, and so do all that chains of lines connect. ``person_id`` is the
+    person's smallest identifier.
+    """
+    rows = line_identifiers(crm_lines, payment_lines, member_lines).checkpoint()
+    links = rows.select(F.coalesce("phone", "email").alias("a"), F.coalesce("email", "phone").alias("b")).distinct()
+    known = rows.select("source", F.explode(F.array("phone", "email")).alias("identifier")).where(F.col("identifier").isNotNull())
+    flags = [F.max((F.col("source") == s).cast("int")).alias(f"in_{s}") for s in ("crm", "payments", "members")]
+    people = connected_components(links).select(F.col("id").alias("identifier"), F.col("component").alias("person_id"))
+    return known.groupBy("identifier").agg(*flags).join(people, "identifier").select(
+        "identifier", "person_id", "in_crm", "in_payments", "in_members")

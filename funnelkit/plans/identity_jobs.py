@@ -130,3 +130,6 @@ def read_delimited_payments(spark: SparkSession, tables_dir: str) -> DataFrame:
     return split_fields(_lines(spark, tables_dir, "payment_lines"), "line", "\t", PAYMENT_LAYOUT)
 
 
+def unified_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Phones and emails of CRM, payments and members resolved into persons."""
+    return identity.unified_customers(*[_lines(spark, tables_dir, name) for name in ("crm_lines", "payment_lines", "member_lines")])

@@ -17,9 +17,9 @@ def topic_lines(spark: SparkSession, tables_dir: str, topic: str) -> DataFrame:
             .select(text.decode_utf8("value").alias("value")))
 
 
-def word_count_files(spark: SparkSession, paths: str | list[str]) -> DataFrame:
-    """Word count over text files, one line per row."""
-    return text.word_count(read_lines(spark, paths))
+def word_count_files(spark: SparkSession, paths: str | list[str], line_end: str | None = None) -> DataFrame:
+    """Word count over text files, one line per row (see ``read_lines``)."""
+    return text.word_count(read_lines(spark, paths, line_end=line_end))
 
 
 def word_count(spark: SparkSession, tables_dir: str) -> DataFrame:

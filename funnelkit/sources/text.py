@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from funnelkit.functions import split_keep
+from funnelkit.sources.files import fill_up_files
 
 
 def delimited_line(columns: Sequence[str | Column], sep: str = ",") -> Column:
@@ -20,12 +21,14 @@ def delimited_line(columns: Sequence[str | Column], sep: str = ",") -> Column:
 
 
 def read_lines(spark: SparkSession, paths: str | Sequence[str], with_path: bool = False,
-               recursive: bool = False) -> DataFrame:
+               recursive: bool = False, line_end: str | None = None) -> DataFrame:
     """One row per text line of the files (``value``); ``with_path`` adds the file each line came from.
 
-    ``recursive`` reads every file below the given folders, without treating subfolders as partitions.
+    ``recursive`` reads every file below the given folders, without treating subfolders as partitions. Lines end at a
+    line break, or only at ``line_end``.
     """
     reader = spark.read.option("recursiveFileLookup", "true") if recursive else spark.read
+    reader = reader.option("lineSep", line_end) if line_end else reader
     df = reader.text(paths if isinstance(paths, str) else list(paths))
     if with_path:
         df = df.select(F.col("_metadata.file_path").alias("path"), F.col("value"))
@@ -95,6 +98,7 @@ def compact_files(df: DataFrame, path: str, n: int, col: str = "line") -> None:
     """Rewrite the lines of ``df`` as exactly ``n`` text files (line order is not kept).
 
     A round-robin repartition spreads lines evenly over the ``n`` output tasks (AQE keeps an explicit
-    partition count).
+    partition count). With very few lines some files are empty.
     """
     df.select(F.col(col).alias("value")).repartition(n).write.text(path)
+    fill_up_files(df.sparkSession, path, n)

@@ -1,14 +1,13 @@
 """Interrupted streams, strict JSON lines, the collectors' Avro folders, dominant keys and other edge cases."""
 
 import os
-import shutil
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from funnelkit.operators.text import fan_out_keys
-from funnelkit.schemas import LOG_COLUMNS, LOG_FIELDS
+from funnelkit.schemas import LOG_FIELDS
 from funnelkit.sources.logs import parse_json_logs, read_json_logs, write_avro_logs
 from funnelkit.sources.text import read_small_files, write_by_key
 from funnelkit.streaming import jobs
@@ -38,6 +37,7 @@ def test_a_part_written_attempt_is_ignored(spark, scratch, name):
 
 GOOD = ['{"appStoreLogId":"a","logType":1}', '{"appStoreLogId":null,"other":{"x":[1]}}', " {} ", '{"appStoreLogId":"5"}']
 BAD = ['{"appStoreLogId":5}', '{"appStoreLogId":true}', '{"appStoreLogId":{"a":1}}', '{"appStoreLogId":"a"} trailing', '{"logType":1}{"logType":2}',
+       '{"logType":1}],"z":[0', '{"appStoreLogId":"a"}]}//', '{"logType":1}],"z":[{}', '{"logType":1}}', '{"logType":1}},"z":{"y":{}', '{"logType":1},"y":{}',
        '{"logType":1},{"logType":2}', "{'appStoreLogId':'a'}", '{"logType":"1"}', "[]", "null", "5", "", " ", '{"logType":1', "﻿{}", None]
 
 
@@ -59,15 +59,11 @@ def test_json_files_keep_their_kind(spark, scratch):
 
 def test_the_command_enriches_the_collectors_folders(spark, sf, scratch):
     from funnelkit.__main__ import main
-    root, staged = Path(scratch, "collected"), Path(scratch, "staged-avro")
+    root = f"{scratch}/collected"
     for kind, table in (("match", "ad_requests"), ("action", "ad_actions")):
-        rows = spark.read.parquet(f"{sf}/{table}.parquet").select(*LOG_COLUMNS).withColumns({"day": F.lit("d20260304"), "hour": F.lit("h07")})
-        write_avro_logs(rows, str(staged), kind)
-        for i, file in enumerate(staged.glob(f"{kind}/*/*/part-*")):
-            target = root / kind / "20260304" / "07" / f"node{i}"
-            target.mkdir(parents=True)
-            shutil.copy(file, target / "1.log")
-    main(["enrich-actions", "--input", str(root), "--day", "20260304", "--output", f"{scratch}/enriched-collected"])
+        place = {"kind": F.lit(kind), "day": F.lit("20260304"), "hour": F.lit("07"), "collector": F.concat(F.lit("node"), F.col("log_ts") % 3)}
+        write_avro_logs(spark.read.parquet(f"{sf}/{table}.parquet").withColumns(place), root)
+    main(["enrich-actions", "--input", root, "--day", "20260304", "--output", f"{scratch}/enriched-collected"])
     assert spark.read.text(f"{scratch}/enriched-collected/requests").count() == spark.read.parquet(f"{sf}/ad_requests.parquet").count()
     assert spark.read.text(f"{scratch}/enriched-collected/enriched").count() > 0
 

@@ -57,11 +57,20 @@ def test_compact_writes_exactly_n_files(spark, sf, scratch):
     assert len(glob.glob(os.path.join(target, "part-*"))) == 4
 
 
+@pytest.mark.parametrize("lines", [0, 1, 2, 9])
+def test_few_lines_still_fill_exactly_n_files(spark, scratch, lines):
+    from funnelkit.sources.text import compact_files
+    target = os.path.join(scratch, f"compact-few-{lines}")
+    compact_files(spark.range(lines).selectExpr("'x' AS line"), target, 4)
+    assert len(glob.glob(os.path.join(target, "part-*"))) == 4
+    assert spark.read.text(target).count() == lines
+
+
 def test_avro_reads_one_day_back(spark, sf, scratch):
     root = os.path.join(scratch, "avro")
     everything = io_jobs.avro_round_trip(spark, sf, root=root)
     assert everything.count() == spark.read.parquet(f"{sf}/ad_requests.parquet").count()
-    days = sorted(os.path.basename(p)[4:] for p in glob.glob(os.path.join(root, "match", "day=2*")))
+    days = sorted(os.path.basename(p) for p in glob.glob(os.path.join(root, "match", "2*")))
     from funnelkit.sources.logs import read_avro_logs
     one = read_avro_logs(spark, root, "match", days[0])
     assert 0 < one.count() < everything.count()
