@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from funnelkit.functions import nonblank
 from funnelkit.operators.dedup import earliest_log_rows
 from funnelkit.operators.logs import dedupe_actions, first_referrals, first_requests
-from funnelkit.session import fresh_dir
+from funnelkit.session import broadcast_if_small, fresh_dir
 
 
 def duplicate_requests(requests: DataFrame) -> DataFrame:
@@ -63,11 +63,25 @@ def _heavy(pairs: DataFrame, request_threshold: int, impression_threshold: int)
     return pairs.where(F.col("rows") >= least)
 
 
+def _rows_of_busy_pairs(df: DataFrame, threshold: int) -> DataFrame:
+    """All rows of the log ids that occur in any (user, IP) pair with at least ``threshold`` rows.
+
+    Copies only add to a pair's rows, so no other pair can reach the threshold without them, and what stays is enough
+    to choose the same row of each id. Pairs are counted by hash; equal hashes only keep more rows.
+    """
+    rows = df.where(F.col("log_id").isNotNull()).withColumn("_pair", F.xxhash64("user_id", "user_ip"))
+    busy = broadcast_if_small(rows.groupBy("_pair").count().where(F.col("count") >= threshold).select("_pair"))
+    ids = broadcast_if_small(rows.join(busy, "_pair", "left_semi").select("log_id").distinct())
+    return df.join(ids, "log_id", "left_semi")
+
+
 def heavy_hitters(requests: DataFrame, impressions: DataFrame, request_threshold: int = 10_000,
                   impression_threshold: int = 5_000) -> DataFrame:
     """(user, IP) pairs with at least ``request_threshold`` distinct requests, or, among non-empty users, at least
-    ``impression_threshold`` distinct impressions."""
-    return _heavy(_pair_counts(requests, impressions), request_threshold, impression_threshold)
+    ``impression_threshold`` distinct impressions. Only rows that can belong to such a pair are deduplicated."""
+    pairs = _pair_counts(_rows_of_busy_pairs(requests, request_threshold),
+                         _rows_of_busy_pairs(impressions, impression_threshold))
+    return _heavy(pairs, request_threshold, impression_threshold)
 
 
 def heavy_hitters_by_share(requests: DataFrame, impressions: DataFrame, share: float = 0.01) -> DataFrame:

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from funnelkit.session import checkpoint_root
+
 
 def connected_components(edges: DataFrame, rounds: int = 100) -> DataFrame:
     """``id`` and ``component``, the smallest id reachable, for every id in the columns ``a`` and ``b`` of ``edges``.
@@ -15,6 +17,7 @@ def connected_components(edges: DataFrame, rounds: int = 100) -> DataFrame:
     shuffle, so a node with very many neighbours never lands whole in one task. Each round is checkpointed; the driver
     sees two numbers of it.
     """
+    checkpoint_root(edges.sparkSession)
     pairs = edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
     alone = pairs.where("a = b").select("a").distinct()
     stars, before = pairs.where("a <> b").distinct().checkpoint(), None

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from funnelkit.schemas import LOG_COLUMNS
+from funnelkit.session import broadcast_if_small
 
 
 def first_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
@@ -59,3 +60,16 @@ def earliest_log_rows(df: DataFrame, keys: Sequence[str], needed: Sequence[str]
     if needed is not None:
         kept = kept.select(*dict.fromkeys([*keys, *needed]))
     return kept
+
+
+def earliest_whole_rows(df: DataFrame, key: str, broadcast_rows: int = 1_000_000) -> DataFrame:
+    """The same rows as ``earliest_log_rows`` for one key and all columns, for logs in which most keys occur once.
+
+    Only keys are counted and shuffled. Rows of keys that occur once pass as they are; those of repeated keys, which are
+    broadcast up to ``broadcast_rows``, are sorted and cut to one each.
+    """
+    repeated = df.groupBy(F.col(key).alias("_key")).count().where("count > 1").select("_key")
+    repeated = broadcast_if_small(repeated, broadcast_rows)
+    same = F.col(key).eqNullSafe(F.col("_key"))
+    several = df.join(repeated, same, "left_semi")
+    return df.join(repeated, same, "left_anti").unionByName(first_per_key(several, [key], log_order([key])))

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from funnelkit.functions import sha256_hex, split_drop_trailing, split_keep, strip_phone_prefix
 from funnelkit.operators.components import connected_components
 from funnelkit.schemas import CRM_PHONE, CRM_WIDTH, PHONE_LENGTH, TAG_PHONE, TAG_WIDTH
+from funnelkit.session import checkpoint_root
 
 # ---- CRM and tag exports ------------------------------------------------------------------------------------------
 
@@ -259,6 +260,7 @@ def unified_customers(crm_lines: DataFrame, payment_lines: DataFrame, member_lin
     Identifiers on one line belong to one person, and so do all that chains of lines connect. ``person_id`` is the
     person's smallest identifier.
     """
+    checkpoint_root(crm_lines.sparkSession)
     rows = line_identifiers(crm_lines, payment_lines, member_lines).checkpoint()
     links = rows.select(F.coalesce("phone", "email").alias("a"), F.coalesce("email", "phone").alias("b")).distinct()
     known = rows.select("source", F.explode(F.array("phone", "email")).alias("identifier")).where(F.col("identifier").isNotNull())

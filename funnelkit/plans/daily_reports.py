@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from funnelkit.operators import funnel, logs
-from funnelkit.operators.dedup import earliest_log_rows
+from funnelkit.operators.dedup import earliest_whole_rows
 from funnelkit.plans.common import ad_logs
 from funnelkit.schemas import ADDITIVE_MEASURES, DEFAULT_TZ, FUNNEL_METRICS, REPORTS
 from funnelkit.session import fresh_dir, read_table
@@ -147,7 +147,7 @@ def dedupe_actions(spark: SparkSession, tables_dir: str) -> DataFrame:
 def first_request_per_id(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One whole request row per log id, the earliest, deterministically."""
     requests = read_table(spark, tables_dir, "ad_requests")
-    return earliest_log_rows(requests, ["log_id"])
+    return earliest_whole_rows(requests, "log_id")
 
 
 def funnel_by_action(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 # Session settings the jobs are designed for: adaptive execution re-plans joins and partition counts from runtime
@@ -52,3 +53,10 @@ def checkpoint_root(spark: SparkSession) -> str:
 def fresh_dir(spark: SparkSession, purpose: str) -> str:
     """A new, unused folder below the checkpoint root for one run of one job."""
     return f"{checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def broadcast_if_small(table: DataFrame, rows: int = 1_000_000) -> DataFrame:
+    """The table, checkpointed and counted; with a hint to broadcast it if it has at most ``rows`` rows (of a few bytes)."""
+    checkpoint_root(table.sparkSession)
+    kept = table.checkpoint()
+    return F.broadcast(kept) if kept.count() <= rows else kept

@@ -1,5 +1,8 @@
 import pytest
+from pyspark.sql import functions as F
 
+from funnelkit.operators import audit
+from funnelkit.operators.dedup import earliest_log_rows, earliest_whole_rows
 from funnelkit.oracle import reference_sql
 from funnelkit.plans import audits as a
 
@@ -85,3 +88,17 @@ def test_preview_forms(spark, sf):
     assert [r["log_id"] for r in ordered] == sorted(r["log_id"] for r in ordered)
     via_sql = audit.preview_sql(requests, "requests_preview", ["log_id", "user_id", "campaign_id"], 7)
     assert via_sql.columns == ["log_id", "user_id", "campaign_id"] and via_sql.count() == 7
+
+
+@pytest.mark.parametrize("thresholds", [(1, 1), (3, 2), (40, 20)])
+def test_heavy_pairs_are_those_of_the_whole_deduplicated_log(spark, odd, thresholds):
+    requests, impressions = (spark.read.parquet(f"{odd}/{name}.parquet") for name in ("ad_requests", "ad_impressions"))
+    whole = audit._heavy(audit._pair_counts(requests, impressions), *thresholds)
+    assert_same_rows(rows_of_spark(audit.heavy_hitters(requests, impressions, *thresholds)), rows_of_spark(whole))
+
+
+@pytest.mark.parametrize("broadcast_rows", [0, 1000])
+def test_whole_rows_with_a_common_id(spark, odd, broadcast_rows):
+    rows = spark.read.parquet(f"{odd}/ad_requests.parquet")
+    rows = rows.withColumn("log_id", F.when(F.xxhash64("log_id") % 3 == 0, "common").otherwise(F.col("log_id")))
+    assert_same_rows(rows_of_spark(earliest_whole_rows(rows, "log_id", broadcast_rows)), rows_of_spark(earliest_log_rows(rows, ["log_id"])))
