@@ -7,6 +7,8 @@ are copied verbatim, and from there the longest copy.
 
 from __future__ import annotations
 
+from functools import cached_property
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -53,6 +55,16 @@ class TestSuffixes:
         if starts:
             np.minimum.at(self.need, self.flat[self.starts], self.sizes)
 
+    @cached_property
+    def keys(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The suffixes as keys; which ones are shorter than a window, and the last key that begins like each of these.
+
+        Each worker builds them once.
+        """
+        short = np.flatnonzero(self.sizes < self.window)
+        return (_keys(self.flat, self.starts, self.sizes, self.window, 0), short,
+                _keys(self.flat, self.starts[short], self.sizes[short], self.window, 0xFFFFFFFF))
+
 
 def _keys(flat: np.ndarray, at: np.ndarray, sizes: np.ndarray | None, window: int, fill: int) -> np.ndarray:
     """The leading words of suffixes as byte strings that sort like the words; ``fill`` follows after ``sizes`` words."""
@@ -78,8 +90,9 @@ def search_shard(texts: list[str | None], tests: TestSuffixes) -> list[dict]:
     keys = _keys(flat, positions, None, tests.window, 0)
     order = np.argsort(keys, kind="stable")
     suffixes, keys = positions[order], keys[order]
-    low = np.searchsorted(keys, _keys(tests.flat, tests.starts, tests.sizes, tests.window, 0), side="left")
-    high = np.searchsorted(keys, _keys(tests.flat, tests.starts, tests.sizes, tests.window, 0xFFFFFFFF), side="right")
+    wanted, short, short_ends = tests.keys
+    low, high = np.searchsorted(keys, wanted, side="left"), np.searchsorted(keys, wanted, side="right")
+    high[short] = np.searchsorted(keys, short_ends, side="right")
     change = np.zeros(len(flat) + 1, dtype=np.int64)
     items: list[set[str]] = [set() for _ in texts]
     longest: list[tuple[int, int, str] | None] = [None] * len(texts)
@@ -117,13 +130,14 @@ def search_shard(texts: list[str | None], tests: TestSuffixes) -> list[dict]:
 
 
 def find_overlaps(docs: DataFrame, benchmark: DataFrame, window: int = 10, text: str = "text", item_id: str = "item_id",
-                  item_text: str = "text", to: str = "overlap", block_bytes: int = 64 << 20) -> DataFrame:
+                  item_text: str = "text", to: str = "overlap", block_bytes: int = 16 << 20) -> DataFrame:
     """Add a struct column ``to``: the words of each document, ranges of words copied from the benchmark, the items they
     come from, and the longest copy.
 
     A copy is ``window`` consecutive words of an item, or a whole shorter item. Null texts have no words and items without
-    words match nothing. The benchmark is broadcast in blocks of at most about ``block_bytes``; with more than one block
-    the documents are passed once for each, and the results are merged between passes.
+    words match nothing. The benchmark is broadcast in blocks of at most about ``block_bytes`` of text, whose keys take about
+    seven times as much in a worker; with more than one block the documents are passed once for each, and the results are
+    merged between passes. A column of ``docs`` named like ``to`` is replaced.
     """
     items = benchmark.select(F.coalesce(F.col(item_id).cast("string"), F.lit("")).alias("name"), F.col(item_text).alias("text"))
     total = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0

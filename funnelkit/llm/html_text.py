@@ -3,7 +3,8 @@
 A page is a row of words and tags. Words in places that usually hold content score above zero, words elsewhere and tags
 that surround content score below. The weights are learned from pages that label their content themselves, with an
 ``article`` or ``main`` element. One linear scan finds the contiguous region with the highest sum. Scores only choose the
-region: all text in it is kept, except that of menus, asides and other elements that never hold content.
+region: all text in it is kept, except that of menus, asides and other elements that never hold content, among them those
+whose class, id or role names comments, adverts, notices or sidebars.
 """
 
 from __future__ import annotations
@@ -23,6 +24,8 @@ _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|select|svg)\b[^>]*>.*?(?:</\1\s*>|\Z)|<[!?][^>]*(?:>|\Z)"
     r"|<(/?)([a-z][a-z0-9:-]*)((?:[^>\"']++|\"[^\"]*\"|'[^']*'|[\"'])*+)(?:>|\Z)|([^<]+|<)", re.S | re.I)
 _CLASS = re.compile(r"""\b(?:class|role)\s*=\s*["']?([a-z][\w-]*)""", re.I)
+_NAMES = re.compile(r"""\b(class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.I)
+_NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _SPACE = re.compile(r"\s+")
 #: Elements that do not start a block of their own.
 _INLINE = frozenset("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span "
@@ -30,6 +33,10 @@ _INLINE = frozenset("a abbr b bdi bdo big br cite code data del dfn em font i im
 _LABELS = frozenset({"article", "main"})
 #: Parts that are never content, also where they stand inside an article.
 _ASIDE = frozenset("title nav aside footer button menu dialog".split())
+#: What the names in ``class`` and ``id`` say of such parts, and the ``role`` of others.
+_ASIDE_NAMES = frozenset("ad ads advert adverts advertisement advertisements advertising aside breadcrumb breadcrumbs comment comments "
+                         "consent cookie cookies footer menu nav navbar navigation notice notices promo sidebar sponsored".split())
+_ASIDE_ROLES = frozenset("alertdialog banner complementary contentinfo dialog form menu menubar navigation search".split())
 #: Elements made for running text: their words count as content in places that no labelled page shows.
 _PROSE = frozenset(["", *"p h1 h2 h3 h4 h5 h6 li dt dd blockquote pre td th caption figcaption".split()])
 
@@ -46,14 +53,25 @@ def _never_content(name: str, around: list[str]) -> bool:
     return name in _ASIDE or name == "header" and (not around or around[-1].split(".")[0] in ("html", "body"))
 
 
-def tokens(html: str) -> list[Token]:
+def _named_aside(attributes: str) -> bool:
+    """Whether an element's names or role say that it holds comments, adverts, notices or the like."""
+    for kind, value in _NAMES.findall(attributes):
+        words, known = (value.strip("\"'").lower().split(), _ASIDE_ROLES) if kind.lower() == "role" else (_NAME_PART.findall(value), _ASIDE_NAMES)
+        if any(w.lower() in known for w in words):
+            return True
+    return False
+
+
+def tokens(html: str, with_named: bool = False) -> list[Token]:
     """Tags as (name, None) and texts as (place, text), where the place is the innermost open block element.
 
-    Of elements that never hold content only the tags are left, unless their end tag is missing.
+    Of elements that never hold content only the tags are left, unless their end tag is missing. An element that is only
+    named like one stays if it holds the page's own ``article`` or ``main`` element, and in any case ``with_named``.
     """
     out: list[Token] = []
     open_blocks: list[str] = []
     begins: list[int] = []
+    named: list[bool] = []
     for m in _TOKEN.finditer(html):
         closing, name, attributes, text = m.group(2, 3, 4, 5)
         if text is not None:
@@ -66,18 +84,20 @@ def tokens(html: str) -> list[Token]:
             if closing:
                 found = next((i for i in range(len(open_blocks) - 1, -1, -1) if open_blocks[i].split(".")[0] == name), None)
                 if found is not None:
-                    if _never_content(name, open_blocks[:found]):
-                        del out[begins[found] :]
-                    del open_blocks[found:], begins[found:]
+                    start = begins[found]
+                    if _never_content(name, open_blocks[:found]) or named[found] and not any(t[1:-1] in _LABELS for t, x in out[start:] if x is None):
+                        del out[start:]
+                    del open_blocks[found:], begins[found:], named[found:]
                 out.append((f"</{name}>", None))
             else:
                 marked = _CLASS.search(attributes or "")
                 if open_blocks and open_blocks[-1].split(".")[0] == name == "p":
-                    del open_blocks[-1], begins[-1]
+                    del open_blocks[-1], begins[-1], named[-1]
                 out.append((f"<{name}>", None))
                 if name not in ("meta", "link", "hr", "input", "base", "col"):
                     open_blocks.append(f"{name}.{marked[1].lower()}" if marked else name)
                     begins.append(len(out))
+                    named.append(bool(attributes) and name not in _LABELS and name not in ("html", "body") and not with_named and _named_aside(attributes))
     return out
 
 
@@ -99,7 +119,7 @@ def learn_weights(pages: list[str], smoothing: float = 0.5) -> dict[str, float]:
     """
     inside, outside = Counter(), Counter()
     for page in pages:
-        row = tokens(page)
+        row = tokens(page, with_named=True)
         region = labelled_region(row)
         if region:
             for i, (kind, text) in enumerate(row):

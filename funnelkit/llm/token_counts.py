@@ -24,7 +24,8 @@ class TokenCounter:
     """Counts tokens of texts, remembering the counts of recent short words (a bounded number)."""
 
     def __init__(self, vocab: ByteVocab, window: int = 4096, kept_words: int = 1_000_000) -> None:
-        self.vocab, self.window, self.limit = vocab, window, kept_words
+        # Beside the lookahead a window must hold at least one token, or no count would ever be final.
+        self.vocab, self.window, self.limit = vocab, max(window, 2 * vocab.lookahead + max(map(len, vocab.token_bytes))), kept_words
         pairs = np.fromiter(vocab.pair_ranks, np.int64, len(vocab.pair_ranks))
         order = np.argsort(pairs)
         self.keys = np.append(pairs[order], np.iinfo(np.int64).max)

@@ -78,3 +78,8 @@ def test_kept_words_stay_within_their_bytes(vocab, library):
     codec, text = Codec(vocab, kept_bytes=20_000), " ".join(f"word{i} und{i}" for i in range(3000))
     assert codec.encode(text).tolist() == library.encode(text, add_special_tokens=False).ids
     assert len(codec.known) < 200
+
+
+def test_tiny_windows_count_every_token(vocab, library):
+    texts = ["etaoinshrdlu" * 400, "=" * 5000, "the"]
+    assert TokenCounter(vocab, window=10).count(texts) == [len(library.encode(t, add_special_tokens=False).ids) for t in texts]
