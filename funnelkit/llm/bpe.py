@@ -75,7 +75,7 @@ def merge(vocab: ByteVocab, piece: bytes) -> list[int]:
 class Codec:
     """Encoder and decoder of one vocabulary, keeping the tokens of recent short words in a bounded number of bytes."""
 
-    def __init__(self, vocab: ByteVocab, chunk_bytes: int = 1024, kept_bytes: int = 32 << 20) -> None:
+    def __init__(self, vocab: ByteVocab, chunk_bytes: int = 1024, kept_bytes: int = 96 << 20) -> None:
         self.vocab, self.chunk, self.limit = vocab, chunk_bytes, kept_bytes
         self.known: dict[str, bytes] = {}
         self.held = 0
