@@ -5,7 +5,9 @@ Requests are cut to one per log id and joined to at most one row per request of
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from string import ascii_lowercase, ascii_uppercase
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from funnelkit.functions import local_date, local_datetime, nonblank, split_keep
@@ -84,3 +86,26 @@ def app_ad_returns(requests: DataFrame, actions: DataFrame, payment_lines: DataF
     both = ads.join(app_payments(payment_lines), ["day", "app_id"], "full").na.fill(0, ["deal_amount", "downloads", "payments", "revenue"])
     return both.select("day", "app_id", "deal_amount", "downloads", "payments", "revenue",
                        (F.col("revenue") / F.nullif("deal_amount", F.lit(0))).alias("return_ratio"))
+
+
+def compared_keyword(keyword: str) -> Column:
+    """A keyword without outer spaces and with A-Z in lower case; everything else counts."""
+    return F.translate(F.trim(keyword), ascii_uppercase, ascii_lowercase)
+
+
+def keyword_opportunities(requests: DataFrame, keyword_days: DataFrame) -> DataFrame:
+    """Per searched keyword: the searches, those that brought no ad and their users, and what clicks on the keyword cost.
+
+    Keywords are compared by ``compared_keyword``. Those never searched have no row. ``cost_per_click`` is null without clicks.
+    """
+    searched = first_requests(requests, needed=["is_matched", "user_id", "search_keywords"]).select(
+        compared_keyword("search_keywords").alias("keyword"), "user_id", (~F.col("is_matched").eqNullSafe(1)).alias("unfilled"))
+    # Users are counted in two steps, so a keyword that most searches share is spread over its users.
+    per_user = searched.where(nonblank("keyword")).groupBy("keyword", "user_id").agg(
+        F.count("*").alias("searches"), F.count_if("unfilled").alias("unfilled"))
+    searches = per_user.groupBy("keyword").agg(
+        F.sum("searches").alias("searches"), F.sum("unfilled").alias("unfilled"),
+        F.count_if(nonblank("user_id") & (F.col("unfilled") > 0)).alias("unfilled_users"))
+    prices = keyword_days.groupBy(compared_keyword("keyword").alias("keyword")).agg(F.sum("clicks").alias("clicks"), F.sum("cost").alias("cost"))
+    both = searches.join(prices, "keyword", "left").na.fill(0, ["clicks", "cost"])
+    return both.withColumn("cost_per_click", F.col("cost") / F.nullif("clicks", F.lit(0)))

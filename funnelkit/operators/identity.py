@@ -10,12 +10,12 @@ from __future__ import annotations
 from collections.abc import Sequence
 from string import ascii_lowercase, ascii_uppercase
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from funnelkit.functions import sha256_hex, split_drop_trailing, split_keep, strip_phone_prefix
 from funnelkit.operators.components import connected_components
-from funnelkit.schemas import CRM_PHONE, CRM_WIDTH, PHONE_LENGTH, TAG_PHONE, TAG_WIDTH
+from funnelkit.schemas import CRM_PHONE, CRM_WIDTH, PAYMENT_LAYOUT, PHONE_LENGTH, TAG_PHONE, TAG_WIDTH
 from funnelkit.session import checkpoint_root
 
 # ---- CRM and tag exports ------------------------------------------------------------------------------------------
@@ -89,6 +89,24 @@ def crm_tag_join(crm_lines: DataFrame, tag_lines: DataFrame) -> DataFrame:
     return joined.select("phone", F.array_join(fields, "\t").alias("line"))
 
 
+def payer_tag_lift(crm_lines: DataFrame, tag_lines: DataFrame, payment_lines: DataFrame) -> DataFrame:
+    """Per tag and value: the customers who have it, the payers among them, and how much more often they pay than all do.
+
+    Customers are the phones of ``crm_tag_join`` with the tag line kept there; payers made a successful payment from their
+    phone. The empty value counts as a value. ``lift`` is null if nobody pays.
+    """
+    customers = _one_per_phone(valid_tags(tag_lines)).join(valid_crm(crm_lines).select("phone"), "phone", "left_semi")
+    fields = payment_lines.select(split_keep("line", "\t").alias("f")).where(F.get("f", PAYMENT_LAYOUT.index("status")) == "SUCCESS")
+    payers = fields.select(strip_phone_prefix(F.get("f", PAYMENT_LAYOUT.index("phone"))).alias("phone"), F.lit(1).alias("pays")).distinct()
+    tags = F.slice(split_keep("line", "\t"), 2, TAG_PHONE - 1)
+    values = customers.join(payers, "phone", "left").select("pays", F.posexplode(tags).alias("tag", "value"))
+    counts = values.groupBy((F.col("tag") + 1).alias("tag"), "value").agg(F.count("*").alias("customers"), F.count("pays").alias("payers"))
+    # Every customer has one value of each tag, so the values of a tag add up to all customers and all payers.
+    of_tag = Window.partitionBy("tag")
+    usual = F.nullif(F.sum("payers").over(of_tag), F.lit(0)) / F.sum("customers").over(of_tag)
+    return counts.withColumn("lift", F.col("payers") / F.col("customers") / usual)
+
+
 def place_filter(joined: DataFrame, terms: Sequence[str], fields: Sequence[int] = (41, 50)) -> DataFrame:
     """Joined records whose address fields (joined 41 and 50: CRM 32 and 41) contain any term, case-sensitive."""
     parts = split_keep("line", "\t")

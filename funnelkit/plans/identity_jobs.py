@@ -133,3 +133,8 @@ def read_delimited_payments(spark: SparkSession, tables_dir: str) -> DataFrame:
 def unified_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Phones and emails of CRM, payments and members resolved into persons."""
     return identity.unified_customers(*[_lines(spark, tables_dir, name) for name in ("crm_lines", "payment_lines", "member_lines")])
+
+
+def payer_tag_lift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customer tags that are more common among paying customers than among all, to choose audiences."""
+    return identity.payer_tag_lift(*[_lines(spark, tables_dir, name) for name in ("crm_lines", "tag_lines", "payment_lines")])
