@@ -90,17 +90,18 @@ def fit(texts: list[str], languages: list[str], landmarks: int = 96, ridge: floa
 
 
 def train(docs: DataFrame, text: str = "text", lang: str = "lang", per_language: int = 200,
-          max_languages: int = 200) -> LanguageModel:
-    """Fit on at most ``per_language`` labelled rows of each of the ``max_languages`` most frequent languages.
+          max_rows: int = 40_000) -> LanguageModel:
+    """Fit on at most ``per_language`` labelled rows of each language and ``max_rows`` in all.
+
+    With very many languages each gives fewer rows, but none is left out before all have one.
 
     Rows are drawn by a hash of their text, texts of up to 20,000 bytes first, so the sample that reaches the driver is
     bounded and the same on every run. Rows without text or label are left out; without any, the model knows nothing.
     """
     rows = docs.where(F.col(text).isNotNull() & F.col(lang).isNotNull()).select(F.col(text).alias("text"), F.col(lang).alias("lang"))
-    known = rows.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(max_languages).select("lang")
     draw = Window.partitionBy("lang").orderBy(F.octet_length("text") > 20_000, F.xxhash64("text"), "text")
-    sample = rows.join(F.broadcast(known), "lang").withColumn("_n", F.row_number().over(draw)).where(F.col("_n") <= per_language)
-    found = sorted((r["text"], r["lang"]) for r in sample.select("text", "lang").collect())
+    sample = rows.withColumn("_n", F.row_number().over(draw)).where(F.col("_n") <= per_language)
+    found = sorted((r["text"], r["lang"]) for r in sample.orderBy("_n", "lang").limit(max_rows).select("text", "lang").collect())
     return fit([t for t, _ in found], [x for _, x in found])
 
 

@@ -62,12 +62,17 @@ def formed_spans(text: str) -> list[tuple[str, int, int]]:
 
 def _context(text: str, start: int, words: int) -> str:
     """The words before a place, lower-cased, with digits made equal."""
-    before = text[max(0, start - 40 * words) : start].lower().split()[-words:]
-    return re.sub(r"[0-9]+", "0", " ".join(before))
+    reach = 40 * words
+    while True:
+        # The first word of the piece may be cut, so it must not be among those taken.
+        before = text[max(0, start - reach) : start].split()
+        if len(before) > words or reach >= start:
+            return re.sub(r"[0-9]+", "0", " ".join(before[-words:]).lower())
+        reach *= 4
 
 
 def mentions(text: str, words: int = 2) -> list[dict]:
-    """Seeds, and as mentions without a kind all other words that hold a digit or an @.
+    """Seeds, and as mentions without a kind all other words that hold a digit or an @; only these can be discovered.
 
     Numbers written in groups are one mention. Their later groups are also mentions of their own, as the first group may
     belong to the words before them.
@@ -92,7 +97,7 @@ def mentions(text: str, words: int = 2) -> list[dict]:
                 others[run] = (others[run][0], word.end())
                 others.append(word.span())
     ends = ((a, a + len(text[a:b].rstrip(".,;:!?)\"'"))) for a, b in others)
-    found = seeds + [(None, a, b) for a, b in ends if b - a >= 4]
+    found = seeds + [(None, a, b) for a, b in ends if b > a]
     return [{"kind": k, "start": a, "stop": b, "context": _context(text, a, words), "value": text[a:b]} for k, a, b in found]
 
 

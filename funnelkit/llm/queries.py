@@ -128,11 +128,13 @@ def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Personal data in every document: counts by kind of those of known form, and all spans as ``kind:start:end``."""
+    """Personal data in every document: counts by kind of those of known form, all spans as ``kind:start:end``, and how many
+    of them only their context gave away."""
     found = personal_data(read_table(spark, tables_dir, "documents").select("doc_id", "text"))
     written = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["stop"])), ",")
     every = F.concat("formed", "learned")
     of_kind = lambda spans, kind: F.filter(spans, lambda s: s["kind"] == kind)
     by_kind = F.concat(*[F.sort_array(of_kind(every, k)) for k in KINDS])
     counts = [F.size(of_kind("formed", k)).cast("long").alias(f"n_{k}") for k in KINDS]
-    return found.select("doc_id", *counts, F.sha2(written(F.col("formed")), 256).alias("base_sha256"), written(by_kind).alias("spans"))
+    return found.select("doc_id", *counts, F.sha2(written(F.col("formed")), 256).alias("base_sha256"), written(by_kind).alias("spans"),
+                        F.size("learned").cast("long").alias("n_learned"))

@@ -30,6 +30,12 @@ def test_nothing_to_learn_from(spark):
     assert {r[0] for r in identify_language(df, train(df)).select("language.lang").collect()} == {"und"}
 
 
+def test_every_language_is_learned_before_any_has_two_texts(spark):
+    # Made-up languages, each with letters of its own.
+    rows = [(chr(0x4E00 + 50 * i) * 20 + " " * n, f"l{i:03}") for i in range(250) for n in range(3)]
+    assert len(train(spark.createDataFrame(rows, "text string, lang string"), max_rows=250).languages) == 250
+
+
 def test_documents_without_any_known_language_are_kept(spark):
     docs = spark.createDataFrame([(1, "hallo", None), (2, "12 ?", None), (3, None, None), (4, "", None)], "doc_id long, text string, lang string")
     assert [tuple(r) for r in known_languages(spark, docs, "").collect()] == [(1, "hallo", None)]
@@ -49,6 +55,19 @@ def test_a_long_text_full_of_identifiers():
     assert found[40_000]["value"] == "@mail.example"
 
 
+def test_contexts_hold_whole_words_and_short_values_count():
+    long = "x" * 5000
+    found = mentions(f"{long} code 42. {long}1 {' ' * 900}7")  # made up
+    assert [(m["context"], m["value"]) for m in found] == [(f"{long} code", "42"), ("code 0.", f"{long}1"), (f"0. {long}0", "7")]
+
+
+def test_short_identifiers_are_found_by_their_context(spark):
+    # Made-up contacts: one phone is an extension of three digits.
+    rows = [(i, f"please call +49 30 1234{i:04} today") for i in range(20)] + [(20, "please call 117 today"), (21, "take bus 117 home")]
+    found = personal_data(spark.createDataFrame(rows, "doc_id long, text string")).where(F.size("learned") > 0)
+    assert [(r["doc_id"], [tuple(x) for x in r["learned"]]) for r in found.collect()] == [(20, [("phone", 12, 15)])]
+
+
 def test_contexts_find_identifiers_without_a_known_form(spark):
     # Made-up contacts: most have a plain address, two hide it.
     rows = [(i, f"please write to user{i}@mail.example today") for i in range(20)]
@@ -72,7 +91,7 @@ def test_numbers_in_groups_are_found_whole(spark):
     found = docs.join(personal_data(docs), "doc_id").select(redact(docs["text"], F.concat("formed", "learned")))
     assert {r[0] for r in found.collect()} == {"please call [PHONE], thanks"}
     values = [m["value"] for m in mentions("at 0171 2345678 10.0.0.1 5 77. 12 user20 45678") if not m["kind"]]
-    assert values == ["0171 2345678", "2345678", "5 77", "user20", "45678"]
+    assert values == ["0171 2345678", "2345678", "5 77", "77", "12", "user20", "45678"]
 
 
 PAGE = "<html><head><title>T</title></head><body><nav><ul><li><a>Home</a></li></ul></nav>{}<footer>&copy; us all here</footer></body></html>"
