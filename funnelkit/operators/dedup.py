@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from funnelkit.schemas import LOG_COLUMNS
-from funnelkit.session import broadcast_if_small
+from funnelkit.session import checkpoint_root
 
 
 def first_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
@@ -62,14 +62,18 @@ def earliest_log_rows(df: DataFrame, keys: Sequence[str], needed: Sequence[str]
     return kept
 
 
-def earliest_whole_rows(df: DataFrame, key: str, broadcast_rows: int = 1_000_000) -> DataFrame:
-    """The same rows as ``earliest_log_rows`` for one key and all columns, for logs in which most keys occur once.
+def earliest_whole_rows(df: DataFrame, key: str, broadcast_rows: int = 3_000_000, needed: Sequence[str] | None = None) -> DataFrame:
+    """The same rows as ``earliest_log_rows`` for one key, for logs in which most keys occur once.
 
-    Only keys are counted and shuffled. Rows of keys that occur once pass as they are; those of repeated keys, which are
-    broadcast up to ``broadcast_rows``, are sorted and cut to one each.
+    Only hashes of the keys are counted and shuffled. Rows of keys that occur once pass as they are, with no more than the
+    ``needed`` columns; those of repeated keys are sorted and cut to one each. Equal hashes only send more rows that way. The
+    repeated hashes are broadcast up to ``broadcast_rows`` (about 60 bytes each); with more of them all rows are sorted.
     """
-    repeated = df.groupBy(F.col(key).alias("_key")).count().where("count > 1").select("_key")
-    repeated = broadcast_if_small(repeated, broadcast_rows)
-    same = F.col(key).eqNullSafe(F.col("_key"))
-    several = df.join(repeated, same, "left_semi")
-    return df.join(repeated, same, "left_anti").unionByName(first_per_key(several, [key], log_order([key])))
+    checkpoint_root(df.sparkSession)
+    columns = df.columns if needed is None else list(dict.fromkeys([key, *needed]))
+    hashed = df.withColumn("_hash", F.xxhash64(key))
+    repeated = hashed.groupBy("_hash").count().where("count > 1").select("_hash").checkpoint()
+    if repeated.count() > broadcast_rows:
+        return earliest_log_rows(df, [key], needed)
+    once, several = (hashed.join(F.broadcast(repeated), "_hash", how).drop("_hash") for how in ("left_anti", "left_semi"))
+    return once.select(*columns).unionByName(earliest_log_rows(several, [key], needed).select(*columns))

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from funnelkit.functions import local_date, local_hour, local_time, nonblank
-from funnelkit.operators.dedup import earliest_log_rows
+from funnelkit.operators.dedup import earliest_log_rows, earliest_whole_rows
 from funnelkit.schemas import (
     ACTION_CLICK,
     ACTION_DOWNLOAD,
@@ -84,7 +84,7 @@ FACT_COLUMNS = [
 
 def first_requests(requests: DataFrame, needed: Sequence[str] | None = None) -> DataFrame:
     """One request per non-null ``log_id``: the earliest by ``log_ts``, ties broken by the other columns."""
-    return earliest_log_rows(requests, ["log_id"], needed=needed, nonnull=["log_id"])
+    return earliest_whole_rows(requests.where(F.col("log_id").isNotNull()), "log_id", needed=needed)
 
 
 def request_facts(requests: DataFrame, tz: str = DEFAULT_TZ, extra: Sequence[str] = ()) -> DataFrame:

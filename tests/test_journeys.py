@@ -120,7 +120,7 @@ def test_clicks_of_the_scored_day_change_no_probability(spark, odd, scratch):
 def test_days_without_a_past_and_pasts_without_clicks(spark, scratch):
     asked = [dict(log_id=str(i), log_ts=START + i * 24 * HOUR, is_matched=1) for i in range(3)] + [dict(log_id="n")]
     job = lambda day, name: [tuple(r) for r in campaign_jobs.run_click_prediction(
-        log(spark, asked), log(spark, [dict(refer_log_id="2", action_type=1)]), day, f"{scratch}/{name}").collect()]
+        log(spark, asked), log(spark, [dict(refer_log_id="2", action_type=1)]), day, f"{scratch}/model-{name}").collect()]
     assert job("2026-03-02", "first") == [("0", 0, None)]
     (only,) = job("2026-03-04", "last")
     assert only[:2] == ("2", 1) and 0 < only[2] < 0.01
