@@ -1,14 +1,15 @@
 """The ad funnel: link requests to impressions and actions, and report 17 (or 18) metrics at nine grains.
 
 Unique users are exact and computed in two aggregations: first the additive measures are summed per report,
-dimension values and user (the user is in every grouping set, so one ``Expand`` makes nine copies of a row), then
-a second aggregation sums the measures and counts the users whose measure is above zero. Both stages are algebraic,
-so partial aggregation collapses hot users and hot dimension values before each shuffle.
+dimension values and user, then a second aggregation sums the measures and counts the users whose measure is above
+zero. Rows are brought together by user and day before they are copied for the nine reports, so the copies are summed
+where they are made and only one row per request is shuffled for them.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -307,20 +308,24 @@ def funnel_engaged(requests: DataFrame, impressions: DataFrame, actions: DataFra
     return rows.where((F.col("has_impression") == 1) & (F.col("_act") == 1)).select(*BY_ACTION_COLUMNS)
 
 
-def funnel_detail_rows(requests: DataFrame, impressions: DataFrame, actions: DataFrame, tz: str = DEFAULT_TZ,
-                       reports: Mapping[str, Sequence[str]] = REPORTS) -> DataFrame:
-    """Unaggregated report detail: each request-action row copied once per report with that report's dimensions."""
+DETAIL_COLUMNS = ["log_id", "user_id", "is_matched", "strategy_price", "deal_price", "has_impression", "action_type", "pay_price"]
+
+
+def request_action_rows(requests: DataFrame, impressions: DataFrame, actions: DataFrame, tz: str = DEFAULT_TZ) -> DataFrame:
+    """Each request-action row with all report dimensions."""
     facts = request_facts(requests, tz, extra=["user_id", "is_matched"])
-    rows = _by_action(facts, impressions, actions)
-    copies = [
-        F.struct(F.lit(name).alias("report"),
-                 *[(F.col(d) if d in dims else F.lit(None)).cast(DIM_TYPES[d]).alias(d) for d in ALL_DIMS])
-        for name, dims in reports.items()
-    ]
-    return rows.select(
-        F.inline(F.array(*copies)),
-        "log_id", "user_id", "is_matched", "strategy_price", "deal_price", "has_impression", "action_type", "pay_price",
-    )
+    return _by_action(facts, impressions, actions).select(*ALL_DIMS, *DETAIL_COLUMNS)
+
+
+def funnel_detail_rows(rows: DataFrame, reports: Mapping[str, Sequence[str]] = REPORTS) -> DataFrame:
+    """Unaggregated report detail: each of the ``request_action_rows`` once per report with that report's dimensions.
+
+    Every report reads ``rows`` by itself, so they should be stored; a filter on ``report`` reads them only once.
+    """
+    return reduce(DataFrame.unionAll, [
+        rows.select(F.lit(name).alias("report"), *[(F.col(d) if d in dims else F.lit(None)).cast(DIM_TYPES[d]).alias(d) for d in ALL_DIMS],
+                    *DETAIL_COLUMNS)
+        for name, dims in reports.items()])
 
 
 # ---- Approximate unique users -------------------------------------------------------------------------------------

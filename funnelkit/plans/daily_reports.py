@@ -81,16 +81,17 @@ def approx_campaign_users(spark: SparkSession, tables_dir: str, tz: str = DEFAUL
 
 
 def run_detail_rows(spark: SparkSession, tables_dir: str, output_dir: str, tz: str = DEFAULT_TZ) -> DataFrame:
-    """Detail rows filed by report name, lines being key, tab, value (value: the row's fields comma-joined)."""
+    """Detail rows filed by report name as gzip text, lines being key, tab, value (value: the row's fields comma-joined).
+
+    Only the request-action rows are stored; their copies for the reports are made as they are written or read."""
     requests, impressions, actions = ad_logs(spark, tables_dir)
-    rows = funnel.funnel_detail_rows(requests, impressions, actions, tz)
     staged_path = f"{output_dir.rstrip('/')}/_rows"
-    rows.write.parquet(staged_path)
-    staged = spark.read.parquet(staged_path)
+    funnel.request_action_rows(requests, impressions, actions, tz).write.parquet(staged_path)
+    staged = funnel.funnel_detail_rows(spark.read.parquet(staged_path))
     value_cols = [c for c in staged.columns if c != "report"]
     keyed = staged.select("report", F.concat_ws(",", *[F.coalesce(F.col(c).cast("string"), F.lit("null"))
                                                        for c in value_cols]).alias("value"))
-    write_by_key(keyed, "report", "value", f"{output_dir.rstrip('/')}/by_report")
+    write_by_key(keyed, "report", "value", f"{output_dir.rstrip('/')}/by_report", keys=list(REPORTS), compression="gzip")
     return staged
 
 

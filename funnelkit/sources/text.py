@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -76,22 +77,32 @@ def read_delimited(spark: SparkSession, paths: str | Sequence[str], sep: str,
     return split_fields(lines, "value", sep, layout)
 
 
-def write_delimited(df: DataFrame, path: str, sep: str = ",", columns: Sequence[str] | None = None) -> None:
+def write_delimited(df: DataFrame, path: str, sep: str = ",", columns: Sequence[str] | None = None, compression: str = "none") -> None:
     """Write rows as unquoted ``sep``-joined text lines, nulls printed as ``null``."""
-    df.select(delimited_line(columns or df.columns, sep).alias("value")).write.text(path)
+    df.select(delimited_line(columns or df.columns, sep).alias("value")).write.text(path, compression=compression)
 
 
-def write_by_key(df: DataFrame, key: str, value: str, path: str) -> None:
+def write_by_key(df: DataFrame, key: str, value: str, path: str, keys: Sequence[str] | None = None, compression: str = "none") -> None:
     """Route each row to a folder named after its key (``<path>/_key=<value>``); lines are key, tab, value.
 
     Each task writes its own files, so keys never collide on a file name; rows are clustered by key, and
     adaptive execution splits a large key by size. Empty or null keys are rejected because the file layout cannot
     name them.
+
+    If all ``keys`` are known and fit as folder names, each is written by itself from its own rows of ``df``, without a shuffle.
     """
     rows = df.where(F.col(key).isNotNull() & (F.length(F.col(key).cast("string")) > 0))
     lines = rows.select(F.col(key).cast("string").alias("_key"),
                         F.concat_ws("\t", F.col(key).cast("string"), F.col(value).cast("string")).alias("value"))
-    lines.hint("rebalance", "_key").write.partitionBy("_key").text(path)
+    if keys is None:
+        lines.hint("rebalance", "_key").write.partitionBy("_key").text(path, compression=compression)
+        return
+
+    def write_one(name: str) -> None:
+        lines.where(F.col("_key") == name).select("value").write.text(f"{path}/_key={name}", compression=compression)
+
+    with ThreadPoolExecutor(max_workers=max(1, min(len(keys), 9))) as pool:
+        list(pool.map(write_one, keys))
 
 
 def compact_files(df: DataFrame, path: str, n: int, col: str = "line") -> None:

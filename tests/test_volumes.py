@@ -22,3 +22,10 @@ def test_only_repeated_requests_are_sorted(spark):
     first = first_requests(rows, needed=["user_id"])
     assert "LeftAnti" in plan(first) and "LeftSemi" in plan(first).split("Window", 1)[1]
     assert sorted(tuple(r) for r in first.collect()) == [(str(i), f"u{i}") for i in range(9)]
+
+
+def test_detail_rows_are_stored_once_and_filed_as_compressed_text(spark, odd, scratch):
+    out = f"{scratch}/detail-volumes"
+    rows = daily_reports.run_detail_rows(spark, odd, out)
+    assert spark.read.parquet(f"{out}/_rows").count() * 9 == rows.count() == spark.read.text(f"{out}/by_report").count()
+    assert {p.suffix for p in Path(out, "by_report").rglob("part-*")} == {".gz"}
