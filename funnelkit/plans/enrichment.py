@@ -16,7 +16,7 @@ from funnelkit.sources.text import write_delimited
 
 def write_enriched(events: DataFrame, requests: DataFrame, output_dir: str, tz: str = DEFAULT_TZ,
                    with_requests: bool = False) -> DataFrame:
-    """Enrich ``events`` with their requests and write them under ``<output_dir>/enriched`` as comma-joined text.
+    """Enrich ``events`` with their requests and write them under ``<output_dir>/enriched`` as comma-joined gzip text.
 
     The enriched rows are computed once into a Parquet table (``<output_dir>/table``), from which the text is
     written; ``with_requests`` also writes every request row, time-backfilled, under ``<output_dir>/requests``.
@@ -26,9 +26,9 @@ def write_enriched(events: DataFrame, requests: DataFrame, output_dir: str, tz:
     table = f"{output_dir.rstrip('/')}/table"
     enrich_events(events, requests, tz).write.parquet(table)
     enriched = spark.read.parquet(table).select(*LOG_COLUMNS)
-    write_delimited(enriched, f"{output_dir.rstrip('/')}/enriched", ",", LOG_COLUMNS)
+    write_delimited(enriched, f"{output_dir.rstrip('/')}/enriched", ",", LOG_COLUMNS, "gzip")
     if with_requests:
-        write_delimited(backfill_log_time(requests, tz), f"{output_dir.rstrip('/')}/requests", ",", LOG_COLUMNS)
+        write_delimited(backfill_log_time(requests, tz), f"{output_dir.rstrip('/')}/requests", ",", LOG_COLUMNS, "gzip")
     return enriched
 
 

@@ -29,3 +29,11 @@ def test_detail_rows_are_stored_once_and_filed_as_compressed_text(spark, odd, sc
     rows = daily_reports.run_detail_rows(spark, odd, out)
     assert spark.read.parquet(f"{out}/_rows").count() * 9 == rows.count() == spark.read.text(f"{out}/by_report").count()
     assert {p.suffix for p in Path(out, "by_report").rglob("part-*")} == {".gz"}
+
+
+def test_enriched_text_is_compressed(spark, scratch):
+    out = f"{scratch}/enriched-volumes"
+    requests, actions = log(spark, [dict(log_id="r", log_ts=0)]), log(spark, [dict(log_id="a", refer_log_id="r")])
+    enrichment.write_enriched(actions, requests, out, with_requests=True)
+    for name in ("enriched", "requests"):
+        assert {p.suffix for p in Path(out, name).glob("part-*")} == {".gz"} and spark.read.text(f"{out}/{name}").count() == 1
