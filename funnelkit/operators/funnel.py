@@ -114,6 +114,8 @@ def _expand_reports(rows: DataFrame, reports: Mapping[str, Sequence[str]], keys:
 
     Returns ``report``, the 11 dimension columns (null where unused), the keys and the aggregates.
     """
+    if len(reports) > 1 and keys:
+        return _copies_by_key(rows, reports, keys).groupBy("report", *ALL_DIMS, *keys).agg(*aggs)
     if len(reports) == 1:
         (name, dims), = reports.items()
         out = rows.groupBy(*dims, *keys).agg(*aggs).withColumn("report", F.lit(name))
@@ -128,6 +130,18 @@ def _expand_reports(rows: DataFrame, reports: Mapping[str, Sequence[str]], keys:
     return out.withColumn("report", _report_name(F.col("_gid"), ids)).drop("_gid")
 
 
+def _copies_by_key(rows: DataFrame, reports: Mapping[str, Sequence[str]], keys: Sequence[str]) -> DataFrame:
+    """``rows`` once per report with that report's dimensions (others null), lying together by ``keys`` and the dimensions
+    that all reports share: a grouping by report, dimensions and ``keys`` needs no further shuffle."""
+    shared = [d for d in ALL_DIMS if all(d in dims for dims in reports.values())]
+    own = [d for d in ALL_DIMS if d not in shared]
+    kept = {d: F.when(F.col("report").isin(*[name for name, dims in reports.items() if d in dims]), F.col(d)) for d in own}
+    # Adaptive execution would merge partitions by their size before the copies are made, so their number is fixed.
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    placed = rows.repartition(partitions, *keys, *shared)
+    return placed.select("*", F.explode(F.array(*[F.lit(name) for name in reports])).alias("report")).withColumns(kept)
+
+
 def user_funnel(wide: DataFrame, reports: Mapping[str, Sequence[str]] = REPORTS) -> DataFrame:
     """Per report, dimension values and user: the ten additive measures summed over that user's requests."""
     rows = wide.select("user", *ALL_DIMS, *[v.alias(k) for k, v in _measures().items()])
