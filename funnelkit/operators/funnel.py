@@ -1,9 +1,9 @@
 """The ad funnel: link requests to impressions and actions, and report 17 (or 18) metrics at nine grains.
 
 Unique users are exact and computed in two aggregations: first the additive measures are summed per report,
-dimension values and user (the user is in every grouping set, so one ``Expand`` makes nine copies of a row), then
-a second aggregation sums the measures and counts the users whose measure is above zero. Both stages are algebraic,
-so partial aggregation collapses hot users and hot dimension values before each shuffle.
+dimension values and user, then a second aggregation sums the measures and counts the users whose measure is above
+zero. For the first, rows are brought together once by user and campaign, and copied for the six reports by campaign only
+then, so the copies are not shuffled. The three reports of whole traffic use grouping sets, whose partial sums are small.
 """
 
 from __future__ import annotations
@@ -22,6 +22,7 @@ from funnelkit.schemas import (
     ACTION_INSTALL,
     ADDITIVE_MEASURES,
     ALL_DIMS,
+    CAMPAIGN_DIMS,
     DEFAULT_TZ,
     DIM_TYPES,
     EXTENDED_METRICS,
@@ -30,6 +31,7 @@ from funnelkit.schemas import (
     REPORTS,
     USER_METRIC_OF,
 )
+from funnelkit.session import fresh_dir
 
 
 def attach_impressions(requests: DataFrame, impressions: DataFrame) -> DataFrame:
@@ -112,8 +114,17 @@ def _expand_reports(rows: DataFrame, reports: Mapping[str, Sequence[str]], keys:
                     aggs: Sequence[Column]) -> DataFrame:
     """Aggregate ``rows`` per report, its dimensions and ``keys``; one grouping set per report.
 
-    Returns ``report``, the 11 dimension columns (null where unused), the keys and the aggregates.
+    Returns ``report``, the 11 dimension columns (null where unused), the keys and the aggregates. With ``keys``, the rows are
+    stored first, as the reports by campaign and the others read them separately.
     """
+    by_campaign = {name: dims for name, dims in reports.items() if set(CAMPAIGN_DIMS) <= set(dims)}
+    if keys and len(by_campaign) > 1:
+        path = fresh_dir(rows.sparkSession, "report-rows")
+        rows.write.parquet(path)
+        stored = rows.sparkSession.read.parquet(path)
+        out = _copies_by_campaign(stored, by_campaign, keys).groupBy("report", *ALL_DIMS, *keys).agg(*aggs)
+        others = {name: dims for name, dims in reports.items() if name not in by_campaign}
+        return out.unionByName(_expand_reports(stored, others, keys, aggs)) if others else out
     if len(reports) == 1:
         (name, dims), = reports.items()
         out = rows.groupBy(*dims, *keys).agg(*aggs).withColumn("report", F.lit(name))
@@ -128,6 +139,20 @@ def _expand_reports(rows: DataFrame, reports: Mapping[str, Sequence[str]], keys:
     return out.withColumn("report", _report_name(F.col("_gid"), ids)).drop("_gid")
 
 
+def _copies_by_campaign(rows: DataFrame, reports: Mapping[str, Sequence[str]], keys: Sequence[str],
+                        task_rows: int = 100_000) -> DataFrame:
+    """``rows`` once per report with that report's dimensions (others null), lying together by ``keys`` and campaign dimensions:
+    a grouping by report, dimensions and ``keys`` needs no further shuffle.
+
+    Adaptive execution would merge partitions by their size before the copies are made, so their number is set from the rows.
+    """
+    partitions = max(rows.sparkSession.sparkContext.defaultParallelism, rows.count() // task_rows)
+    placed = rows.repartition(partitions, *keys, *CAMPAIGN_DIMS)
+    kept = {d: F.when(F.col("report").isin([name for name, dims in reports.items() if d in dims]), F.col(d))
+            for d in ALL_DIMS if d not in CAMPAIGN_DIMS}
+    return placed.select("*", F.explode(F.array(*[F.lit(name) for name in reports])).alias("report")).withColumns(kept)
+
+
 def user_funnel(wide: DataFrame, reports: Mapping[str, Sequence[str]] = REPORTS) -> DataFrame:
     """Per report, dimension values and user: the ten additive measures summed over that user's requests."""
     rows = wide.select("user", *ALL_DIMS, *[v.alias(k) for k, v in _measures().items()])

@@ -28,7 +28,7 @@ def daily_funnel_reports(spark: SparkSession, tables_dir: str, tz: str = DEFAULT
 
 
 def funnel_report_rows(spark: SparkSession, tables_dir: str, tz: str = DEFAULT_TZ) -> DataFrame:
-    """The nine reports as one lazy DataFrame (no output written)."""
+    """The nine reports as one DataFrame (no report written)."""
     requests, impressions, actions = ad_logs(spark, tables_dir)
     return funnel.funnel_reports(funnel.funnel_wide(requests, impressions, actions, tz))
 

@@ -5,7 +5,8 @@ from pathlib import Path
 from funnelkit.operators import funnel
 from funnelkit.operators.logs import first_requests
 from funnelkit.plans import daily_reports, enrichment
-from funnelkit.schemas import LOG_SCHEMA
+from funnelkit.plans.common import ad_logs
+from funnelkit.schemas import LOG_SCHEMA, REPORTS
 
 
 def log(spark, rows):
@@ -37,3 +38,10 @@ def test_enriched_text_is_compressed(spark, scratch):
     enrichment.write_enriched(actions, requests, out, with_requests=True)
     for name in ("enriched", "requests"):
         assert {p.suffix for p in Path(out, name).glob("part-*")} == {".gz"} and spark.read.text(f"{out}/{name}").count() == 1
+
+
+def test_copies_for_the_campaign_reports_are_not_shuffled(spark, sf):
+    wide = funnel.funnel_wide(*ad_logs(spark, sf))
+    by_campaign = {name: dims for name, dims in REPORTS.items() if "campaign_id" in dims}
+    steps = funnel.user_funnel(wide, by_campaign)._jdf.queryExecution().executedPlan().toString()
+    assert steps.count("Exchange") == 1 and "Exchange" in steps.split("Generate explode", 1)[1]
