@@ -46,9 +46,9 @@ def report_lines(df: DataFrame, reports: Mapping[str, Sequence[str]], metrics: S
 
 
 def write_report_lines(lines: DataFrame, path: str) -> None:
-    """Write (``report``, ``line``) rows to one folder per report name (``<path>/report=<name>``) as text files.
+    """Write (``report``, ``line``) rows to one folder per report name (``<path>/report=<name>``) as gzip text files.
 
     Rows are clustered by report and adaptive execution splits a large report by size, so it is not
     written by a single task.
     """
-    lines.hint("rebalance", "report").write.partitionBy("report").text(path)
+    lines.hint("rebalance", "report").write.partitionBy("report").text(path, compression="gzip")

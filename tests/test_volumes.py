@@ -7,6 +7,7 @@ from funnelkit.operators.logs import first_requests
 from funnelkit.plans import daily_reports, enrichment
 from funnelkit.plans.common import ad_logs
 from funnelkit.schemas import LOG_SCHEMA, REPORTS
+from funnelkit.sources.reports import write_report_lines
 
 
 def log(spark, rows):
@@ -45,3 +46,10 @@ def test_copies_for_the_campaign_reports_are_not_shuffled(spark, sf):
     by_campaign = {name: dims for name, dims in REPORTS.items() if "campaign_id" in dims}
     steps = funnel.user_funnel(wide, by_campaign)._jdf.queryExecution().executedPlan().toString()
     assert steps.count("Exchange") == 1 and "Exchange" in steps.split("Generate explode", 1)[1]
+
+
+def test_report_lines_are_compressed(spark, scratch):
+    out = f"{scratch}/report-lines"
+    write_report_lines(spark.createDataFrame([("media", "1,2"), ("campaign", "3")], "report string, line string"), out)
+    assert {p.suffix for p in Path(out).rglob("part-*")} == {".gz"}
+    assert sorted(map(tuple, spark.read.text(out).collect())) == [("1,2", "media"), ("3", "campaign")]
