@@ -158,21 +158,21 @@ def merge_value_sets(df: DataFrame, keys: list[str], col: str, sums: dict[str, s
                      sep: str = ",") -> DataFrame:
     """Per key: sums of numeric columns, plus the sorted union of the ``sep``-separated items of ``col``.
 
-    ``sums`` maps output names to input columns (nulls count as 0). Items are exploded and deduplicated per
-    (key, item) before they are gathered, so a key's set is bounded by its distinct items, not its row count;
-    empty items are dropped, nothing is trimmed or case-folded, and order is by code point. Keys whose rows list
+    ``sums`` maps output names to input columns (nulls count as 0). Equal lists of a key are merged before they are split, and
+    items are deduplicated per (key, item) before they are gathered, so a key's set is bounded by its distinct items, not its
+    row count; empty items are dropped, nothing is trimmed or case-folded, and order is by code point. Keys whose rows list
     nothing get an empty set.
     """
-    totals = df.groupBy(*keys).agg(
-        F.count("*").alias("_rows"),
-        *[F.sum(F.coalesce(F.col(c), F.lit(0))).cast("bigint").alias(name) for name, c in sums.items()])
-    items = (df.select(*keys, F.explode(F.split(F.col(col), re.escape(sep), -1)).alias("_item"))
-             .where(F.length("_item") > 0).distinct())
-    sets = items.groupBy(*keys).agg(F.array_sort(F.collect_list("_item")).alias(out))
-    cond = [totals[k].eqNullSafe(sets[k]) for k in keys]
-    joined = totals.join(sets, cond, "left")
-    return joined.select(*[totals[k] for k in keys], "_rows", *sums,
-                         F.coalesce(sets[out], F.array().cast("array<string>")).alias(out))
+    totals = ["_rows", *sums]
+    lists = df.groupBy(*keys, F.col(col).alias("_list")).agg(
+        F.count("*").alias("_rows"), *[F.sum(F.coalesce(F.col(c), F.lit(0))).cast("bigint").alias(name) for name, c in sums.items()])
+    # Each list becomes an entry without an item, which carries its sums, and one entry per item.
+    of_list = F.struct(F.lit(None).cast("string").alias("_item"), *totals)
+    items = F.filter(F.split(F.coalesce("_list", F.lit("")), re.escape(sep), -1), lambda i: F.length(i) > 0)
+    of_items = F.transform(items, lambda i: F.struct(i.alias("_item"), *[F.lit(0).cast("bigint").alias(t) for t in totals]))
+    entries = lists.select(*keys, F.explode(F.concat(F.array(of_list), of_items)).alias("_entry")).select(*keys, "_entry.*")
+    summed = [F.sum(t).alias(t) for t in totals]
+    return entries.groupBy(*keys, "_item").agg(*summed).groupBy(*keys).agg(*summed, F.array_sort(F.collect_list("_item")).alias(out))
 
 
 def device_app_sets(requests: DataFrame) -> DataFrame:

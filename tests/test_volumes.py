@@ -2,7 +2,7 @@
 
 from pathlib import Path
 
-from funnelkit.operators import funnel
+from funnelkit.operators import audit, funnel
 from funnelkit.operators.logs import first_requests
 from funnelkit.plans import daily_reports, enrichment
 from funnelkit.plans.common import ad_logs
@@ -53,3 +53,11 @@ def test_report_lines_are_compressed(spark, scratch):
     write_report_lines(spark.createDataFrame([("media", "1,2"), ("campaign", "3")], "report string, line string"), out)
     assert {p.suffix for p in Path(out).rglob("part-*")} == {".gz"}
     assert sorted(map(tuple, spark.read.text(out).collect())) == [("1,2", "media"), ("3", "campaign")]
+
+
+def test_equal_app_lists_are_merged_before_they_are_split(spark):
+    rows = spark.createDataFrame([("u", ",b,a,b,", 1), ("u", ",b,a,b,", None), ("u", "c", 2), (None, None, 3), ("v", "", 4)],
+                                 "user string, apps string, price long")
+    sets = audit.merge_value_sets(rows, ["user"], "apps", {"paid": "price"})
+    assert "Aggregate" in plan(sets).split("Generate", 1)[1]
+    assert sorted(map(tuple, sets.collect()), key=str) == [("u", 3, 3, ["a", "b", "c"]), ("v", 1, 4, []), (None, 1, 3, [])]
