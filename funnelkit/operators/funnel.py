@@ -2,8 +2,9 @@
 
 Unique users are exact and computed in two aggregations: first the additive measures are summed per report,
 dimension values and user, then a second aggregation sums the measures and counts the users whose measure is above
-zero. For the first, rows are brought together once by user and campaign, and copied for the six reports by campaign only
-then, so the copies are not shuffled. The three reports of whole traffic use grouping sets, whose partial sums are small.
+zero. For the first, rows are stored and brought together once by user and campaign, and copied for the six reports by
+campaign only then, so the copies are not shuffled. The three reports of whole traffic use grouping sets, whose partial
+sums are small.
 """
 
 from __future__ import annotations
@@ -111,14 +112,14 @@ def _report_name(gid: Column, ids: Mapping[int, str]) -> Column:
 
 
 def _expand_reports(rows: DataFrame, reports: Mapping[str, Sequence[str]], keys: Sequence[str],
-                    aggs: Sequence[Column]) -> DataFrame:
+                    aggs: Sequence[Column], store: bool = False) -> DataFrame:
     """Aggregate ``rows`` per report, its dimensions and ``keys``; one grouping set per report.
 
-    Returns ``report``, the 11 dimension columns (null where unused), the keys and the aggregates. With ``keys``, the rows are
-    stored first, as the reports by campaign and the others read them separately.
+    Returns ``report``, the 11 dimension columns (null where unused), the keys and the aggregates. With ``store``, the rows are
+    stored first, and their copies for the reports by campaign are not shuffled; the other reports read them separately.
     """
     by_campaign = {name: dims for name, dims in reports.items() if set(CAMPAIGN_DIMS) <= set(dims)}
-    if keys and len(by_campaign) > 1:
+    if store and len(by_campaign) > 1:
         path = fresh_dir(rows.sparkSession, "report-rows")
         rows.write.parquet(path)
         stored = rows.sparkSession.read.parquet(path)
@@ -153,11 +154,14 @@ def _copies_by_campaign(rows: DataFrame, reports: Mapping[str, Sequence[str]], k
     return placed.select("*", F.explode(F.array(*[F.lit(name) for name in reports])).alias("report")).withColumns(kept)
 
 
-def user_funnel(wide: DataFrame, reports: Mapping[str, Sequence[str]] = REPORTS) -> DataFrame:
-    """Per report, dimension values and user: the ten additive measures summed over that user's requests."""
+def user_funnel(wide: DataFrame, reports: Mapping[str, Sequence[str]] = REPORTS, store: bool = True) -> DataFrame:
+    """Per report, dimension values and user: the ten additive measures summed over that user's requests.
+
+    Without ``store`` nothing is written, but a copy of each request is shuffled for every report.
+    """
     rows = wide.select("user", *ALL_DIMS, *[v.alias(k) for k, v in _measures().items()])
     aggs = [F.sum(m).cast("bigint").alias(m) for m in ADDITIVE_MEASURES]
-    out = _expand_reports(rows, reports, ["user"], aggs)
+    out = _expand_reports(rows, reports, ["user"], aggs, store)
     return out.select("report", *ALL_DIMS, "user", *ADDITIVE_MEASURES)
 
 
@@ -172,9 +176,9 @@ def reports_from_user_funnel(per_user: DataFrame) -> DataFrame:
     return per_user.groupBy("report", *ALL_DIMS).agg(*aggs).select("report", *ALL_DIMS, *FUNNEL_METRICS)
 
 
-def funnel_reports(wide: DataFrame, reports: Mapping[str, Sequence[str]] = REPORTS) -> DataFrame:
-    """The 17 funnel metrics with exact unique users, one row per report and dimension values."""
-    return reports_from_user_funnel(user_funnel(wide, reports))
+def funnel_reports(wide: DataFrame, reports: Mapping[str, Sequence[str]] = REPORTS, store: bool = True) -> DataFrame:
+    """The 17 funnel metrics with exact unique users, one row per report and dimension values; ``store`` as in ``user_funnel``."""
+    return reports_from_user_funnel(user_funnel(wide, reports, store))
 
 
 def report_columns(name: str, reports: Mapping[str, Sequence[str]] = REPORTS,
@@ -281,7 +285,7 @@ def extended_reports(wide: DataFrame, reports: Mapping[str, Sequence[str]] = REP
     exploded = wide.select(*ALL_DIMS, F.explode(F.filter(F.array(*entries), lambda e: e.isNotNull())).alias("_e"))
     rows = exploded.select(*ALL_DIMS, "_e.*")
     aggs = [F.sum(m).cast("bigint").alias(m) for m in ADDITIVE_MEASURES] + [F.max(f).alias(f) for f in flags]
-    per_value = _expand_reports(rows, reports, ["_value"], aggs)
+    per_value = _expand_reports(rows, reports, ["_value"], aggs, store=True)
     counted = {"request_users": "_r", "match_users": "_m", "request_batches": "_b",
                **{metric: f"_{flag}" for flag, _, metric in _STAGE_USERS}}
     final = [F.sum(m).cast("bigint").alias(m) for m in ADDITIVE_MEASURES]

@@ -28,9 +28,9 @@ def daily_funnel_reports(spark: SparkSession, tables_dir: str, tz: str = DEFAULT
 
 
 def funnel_report_rows(spark: SparkSession, tables_dir: str, tz: str = DEFAULT_TZ) -> DataFrame:
-    """The nine reports as one DataFrame (no report written)."""
+    """The nine reports as one lazy DataFrame (no output written)."""
     requests, impressions, actions = ad_logs(spark, tables_dir)
-    return funnel.funnel_reports(funnel.funnel_wide(requests, impressions, actions, tz))
+    return funnel.funnel_reports(funnel.funnel_wide(requests, impressions, actions, tz), store=False)
 
 
 def _single(name: str):
@@ -103,7 +103,8 @@ def funnel_detail_rows(spark: SparkSession, tables_dir: str, tz: str = DEFAULT_T
 def write_report_files(spark: SparkSession, tables_dir: str, tz: str = DEFAULT_TZ) -> DataFrame:
     """Route the report rows to a folder per report as comma-joined text, and return the written lines."""
     out = fresh_dir(spark, "report-files")
-    lines = report_lines(funnel_report_rows(spark, tables_dir, tz), REPORTS, FUNNEL_METRICS)
+    reports = funnel.funnel_reports(funnel.funnel_wide(*ad_logs(spark, tables_dir), tz))
+    lines = report_lines(reports, REPORTS, FUNNEL_METRICS)
     write_report_lines(lines, out)
     return spark.read.text(out).select("report", F.col("value").alias("line"))
 
