@@ -2,9 +2,10 @@
 
 Unique users are exact and computed in two aggregations: first the additive measures are summed per report,
 dimension values and user, then a second aggregation sums the measures and counts the users whose measure is above
-zero. For the first, rows are stored and brought together once by user and campaign, and copied for the six reports by
-campaign only then, so the copies are not shuffled. The three reports of whole traffic use grouping sets, whose partial
-sums are small.
+zero. For the first, rows are stored and brought together once by campaign and user, and copied for the six reports by
+campaign only then, so the copies are not shuffled. A campaign's users lie side by side, so the second mostly finds a group
+whole in one task and shuffles little more than the reports' own rows. The three reports of whole traffic use grouping sets,
+whose partial sums are small.
 """
 
 from __future__ import annotations
@@ -142,13 +143,14 @@ def _expand_reports(rows: DataFrame, reports: Mapping[str, Sequence[str]], keys:
 
 def _copies_by_campaign(rows: DataFrame, reports: Mapping[str, Sequence[str]], keys: Sequence[str],
                         task_rows: int = 100_000) -> DataFrame:
-    """``rows`` once per report with that report's dimensions (others null), lying together by ``keys`` and campaign dimensions:
+    """``rows`` once per report with that report's dimensions (others null), lying together by campaign dimensions and ``keys``:
     a grouping by report, dimensions and ``keys`` needs no further shuffle.
 
+    They are placed by ranges, so a campaign lies in one partition or in neighbouring ones, and a large one is split between its keys.
     Adaptive execution would merge partitions by their size before the copies are made, so their number is set from the rows.
     """
     partitions = max(rows.sparkSession.sparkContext.defaultParallelism, rows.count() // task_rows)
-    placed = rows.repartition(partitions, *keys, *CAMPAIGN_DIMS)
+    placed = rows.repartitionByRange(partitions, *CAMPAIGN_DIMS, *keys)
     kept = {d: F.when(F.col("report").isin([name for name, dims in reports.items() if d in dims]), F.col(d))
             for d in ALL_DIMS if d not in CAMPAIGN_DIMS}
     return placed.select("*", F.explode(F.array(*[F.lit(name) for name in reports])).alias("report")).withColumns(kept)

@@ -2,6 +2,8 @@
 
 from pathlib import Path
 
+from pyspark.sql import functions as F
+
 from funnelkit.operators import audit, funnel
 from funnelkit.operators.logs import first_requests
 from funnelkit.plans import daily_reports, enrichment
@@ -48,6 +50,21 @@ def test_copies_for_the_campaign_reports_are_not_shuffled(spark, sf):
     assert steps.count("Exchange") == 1 and "Exchange" in steps.split("Generate explode", 1)[1]
 
 
+def test_a_campaign_lies_in_few_partitions_and_a_large_one_is_split(spark):
+    # Made-up traffic: 40 campaigns of 50 users each, and one with as many requests as all of them.
+    asked = [dict(log_id=f"{c}-{u}", user_id=f"u{u}", log_ts=0, campaign_id=c) for c in range(40) for u in range(50)]
+    asked += [dict(log_id=f"large-{u}", user_id=f"u{u}", log_ts=0, campaign_id=99) for u in range(2000)]
+    wide = funnel.funnel_wide(log(spark, asked), log(spark, []), log(spark, []))
+    by_campaign = {name: dims for name, dims in REPORTS.items() if "campaign_id" in dims}
+    per_user = funnel.user_funnel(wide, by_campaign).withColumn("place", F.spark_partition_id()).where("report = 'campaign'")
+    places = per_user.groupBy("campaign_id").agg(F.count("*").alias("users"), F.count_distinct("place").alias("n"))
+    found = {r["campaign_id"]: (r["users"], r["n"]) for r in places.collect()}
+    partitions = spark.sparkContext.defaultParallelism
+    assert {c: users for c, (users, _) in found.items()} == {**dict.fromkeys(range(40), 50), 99: 2000}
+    assert sum(n for _, n in found.values()) < len(found) + partitions
+    assert found[99][1] > 1 or partitions < 4
+
+
 def test_report_lines_are_compressed(spark, scratch):
     out = f"{scratch}/report-lines"
     write_report_lines(spark.createDataFrame([("media", "1,2"), ("campaign", "3")], "report string, line string"), out)
